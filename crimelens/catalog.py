@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crimelens.operators import approx, base, kpis, monthly, outcomes, quality, spatial
+from crimelens.operators import approx, base, kpis, monthly, outcomes, prediction, quality, spatial
 from crimelens.plans import publish, reports
 from crimelens.schemas import BASE_SCHEMA
 from crimelens.session import work_folder
@@ -141,6 +141,10 @@ def monthly_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.monthly_count_forecast(tables.street_reports(spark, data_dir))
 
 
+def outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prediction.outcome_classifier(*_inputs(spark, data_dir))
+
+
 # Reports and outcomes
 
 
@@ -190,7 +194,7 @@ def _store_checked(spark: SparkSession, checked: DataFrame, name: str) -> DataFr
     """Store accepted rows and the quarantine in one run; return both, read back."""
     root = work_folder(spark, name)
     write_table(checked, root, partition_by=["accepted"])
-    return spark.read.parquet(root).select(*checked.columns)
+    return spark.read.schema(checked.schema).parquet(root).select(*checked.columns)
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,6 +258,14 @@ def hotspot_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.hotspot_significance(tables.street_reports(spark, data_dir))
 
 
+def lsoa_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.lsoa_hotspots(tables.street_reports(spark, data_dir), k=20)
+
+
+def repeat_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.repeat_locations(tables.street_reports(spark, data_dir), min_crimes=5)
+
+
 def kmeans_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.kmeans_hotspots(tables.street_reports(spark, data_dir), k=10)
 

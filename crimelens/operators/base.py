@@ -207,3 +207,15 @@ SELECT crimeId, districtName, latitude, longitude, crimeType,
        coalesce(outcomeType, lastOutcomeCategory) AS lastOutcome
 FROM ({LEFT_JOIN_OUTCOMES_SQL})
 """
+
+FILTER_NULL_IDS_SQL = "SELECT * FROM street_reports WHERE crimeId IS NOT NULL AND crimeId <> ''"
+
+RESOLVE_LAST_OUTCOME_SQL = f"""
+SELECT crimeId, outcomeType, lastOutcomeCategory, coalesce(outcomeType, lastOutcomeCategory) AS lastOutcome
+FROM ({LEFT_JOIN_OUTCOMES_SQL})
+"""
+
+DISTRICT_FROM_FILENAME_SQL = f"""
+SELECT sourceFile, {DISTRICT_FROM_SOURCE_FILE_SQL} AS districtName
+FROM (SELECT DISTINCT sourceFile FROM street_reports)
+"""

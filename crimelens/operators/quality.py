@@ -232,12 +232,12 @@ VALIDATE_STREET_ROWS_SQL = f"""
 WITH r AS (
   SELECT crimeId, month, sourceFile, latitude, longitude,
          list_filter([
-           CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing_coordinates' END,
            CASE WHEN month IS NULL OR month NOT IN ({_MONTH_LIST}) THEN 'bad_month' END,
+           CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing_coordinates' END,
            CASE WHEN crimeId IS NULL OR crimeId = '' THEN 'missing_id' END,
            CASE WHEN {DISTRICT_FROM_SOURCE_FILE_SQL} = '' THEN 'no_district' END,
            CASE WHEN latitude = 0.0 AND longitude = 0.0 THEN 'zero_coordinates' END
-         ], x -> x IS NOT NULL) AS reasons
+         ], lambda x: x IS NOT NULL) AS reasons
   FROM street_reports
 )
 SELECT *, NOT list_has_any(reasons, ['missing_id', 'bad_month', 'no_district']) AS accepted FROM r
@@ -251,13 +251,13 @@ WITH f AS (
 r AS (
   SELECT o.crimeId, o.month, o.outcomeType, o.sourceFile,
          list_filter([
+           CASE WHEN o.month IS NULL OR o.month NOT IN ({_MONTH_LIST}) THEN 'bad_month' END,
            CASE WHEN o.month IS NOT NULL AND o.month IN ({_MONTH_LIST}) AND o.month < f.firstMonth
                 THEN 'before_report' END,
-           CASE WHEN o.month IS NULL OR o.month NOT IN ({_MONTH_LIST}) THEN 'bad_month' END,
            CASE WHEN o.crimeId IS NULL OR o.crimeId = '' THEN 'missing_id' END,
            CASE WHEN o.outcomeType IS NULL THEN 'missing_outcome_type' END,
            CASE WHEN o.crimeId <> '' AND f.crimeId IS NULL THEN 'orphan' END
-         ], x -> x IS NOT NULL) AS reasons
+         ], lambda x: x IS NOT NULL) AS reasons
   FROM crime_outcomes o LEFT JOIN f ON f.crimeId = o.crimeId
 )
 SELECT *, NOT list_has_any(reasons, ['missing_id', 'bad_month', 'orphan']) AS accepted FROM r

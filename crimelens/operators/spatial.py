@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crimelens.functions.columns import has_id, haversine_m, is_valid_month
-from crimelens.operators.base import filter_null_ids
+from crimelens.operators.base import DISTRICT_FROM_SOURCE_FILE_SQL, filter_null_ids
 from crimelens.schemas import EARTH_RADIUS_M, VALID_MONTHS
 
 _MONTH_LIST = ", ".join(f"'{m}'" for m in VALID_MONTHS)
@@ -247,3 +247,49 @@ d AS (
 SELECT crimeIdA, crimeIdB, month, crimeType, min(distanceM) AS distanceM
 FROM d WHERE distanceM <= 200 GROUP BY ALL
 """
+
+
+def lsoa_hotspots(street: DataFrame, k: int = 20) -> DataFrame:
+    """The k small areas with most distinct crimes, numbered 1..k (ties by area code)."""
+    from crimelens.operators.ranking import top_k
+
+    per_area = (
+        filter_null_ids(street)
+        .where(F.col("LSOAcode").isNotNull())
+        .groupBy("LSOAcode")
+        .agg(F.countDistinct("crimeId").alias("crimes"))
+    )
+    order = [F.col("crimes").desc(), F.col("LSOAcode").asc()]
+    return top_k(per_area, order, k).select("LSOAcode", "crimes", F.col("position").cast("int"))
+
+
+def repeat_locations(street: DataFrame, min_crimes: int = 5, path_col: str = "sourceFile") -> DataFrame:
+    """Places with at least ``min_crimes`` distinct crimes in one month, per district."""
+    from crimelens.functions.columns import district_from_path
+
+    return (
+        filter_null_ids(street)
+        .where(F.col("location").isNotNull() & (F.col("location") != F.lit("No Location")))
+        .groupBy(district_from_path(path_col).alias("districtName"), "location", "month")
+        .agg(F.countDistinct("crimeId").alias("crimes"), F.countDistinct("crimeType").alias("types"))
+        .where(F.col("crimes") >= min_crimes)
+    )
+
+
+REPEAT_LOCATIONS_SQL = f"""
+SELECT {DISTRICT_FROM_SOURCE_FILE_SQL} AS districtName, location, month,
+       count(DISTINCT crimeId) AS crimes, count(DISTINCT crimeType) AS types
+FROM street_reports
+WHERE crimeId IS NOT NULL AND crimeId <> '' AND location IS NOT NULL AND location <> 'No Location'
+GROUP BY 1, 2, 3 HAVING count(DISTINCT crimeId) >= 5
+"""
+
+LSOA_HOTSPOTS_SQL = """
+SELECT LSOAcode, crimes, position FROM (
+  SELECT LSOAcode, count(DISTINCT crimeId) AS crimes,
+         CAST(row_number() OVER (ORDER BY count(DISTINCT crimeId) DESC, LSOAcode ASC) AS INTEGER) AS position
+  FROM street_reports
+  WHERE crimeId IS NOT NULL AND crimeId <> '' AND LSOAcode IS NOT NULL
+  GROUP BY LSOAcode
+) WHERE position <= 20
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimelens.functions.columns import file_month, has_id
-from crimelens.operators.base import build_base_table
+from crimelens.operators.base import BASE_TABLE_SQL, build_base_table
 from crimelens.schemas import (
     BASE_SCHEMA,
     CRIMES_BY_CRIME_TYPE_SCHEMA,
@@ -170,3 +170,13 @@ def merge_late_outcomes(
         merge_month(spark, state, month, street.where(in_month), outcomes.where(in_month), previous)
         previous = month
     return read_table(spark, state.base(previous), BASE_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect): name and row count of each published table.
+PUBLISH_CRIME_TABLES_SQL = f"""
+WITH b AS ({BASE_TABLE_SQL})
+SELECT 'base' AS tableName, count(*) AS rowCount FROM b
+UNION ALL SELECT 'different_crimes', count(DISTINCT coalesce(crimeType, chr(0))) FROM b
+UNION ALL SELECT 'crimes_by_district', count(DISTINCT districtName) FROM b
+UNION ALL SELECT 'crimes_by_crime_type', count(DISTINCT coalesce(crimeType, chr(0))) FROM b
+"""

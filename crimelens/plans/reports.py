@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crimelens.operators.base import BASE_TABLE_SQL
+from crimelens.operators.kpis import CRIMES_BY_DISTRICT_SQL
 from crimelens.operators.ranking import count_desc_order, with_positions
 from crimelens.schemas import (
     BASE_COLUMNS,
@@ -155,3 +157,21 @@ def read_base_by_district(spark: SparkSession, path: str, district: str | None =
 def store_with_column_order(df: DataFrame, path: str, columns: list[str]) -> None:
     """Store ``df`` with its columns in the given order (readers bind by name)."""
     write_table(df.select(*columns), path)
+
+
+# Reference SQL (DuckDB dialect) over street_reports and crime_outcomes.
+
+GET_CRIMES_BY_DISTRICT_SQL = f"""
+SELECT districtName, count FROM ({CRIMES_BY_DISTRICT_SQL})
+ORDER BY count DESC, districtName ASC NULLS LAST LIMIT 10
+"""
+
+PAGED_BASE_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY crimeId ASC NULLS LAST, districtName ASC NULLS LAST,
+                                     latitude ASC NULLS LAST, longitude ASC NULLS LAST,
+                                     crimeType ASC NULLS LAST, lastOutcome ASC NULLS LAST) AS position,
+         crimeId, districtName, latitude, longitude, crimeType, lastOutcome
+  FROM ({BASE_TABLE_SQL})
+) WHERE position BETWEEN 101 AND 150
+"""
