@@ -146,29 +146,19 @@ def anomalous_district_months(street: DataFrame, z_limit: float = 2.0, path_col:
     )
 
 
-def monthly_count_forecast(street: DataFrame, path_col: str = SOURCE_FILE) -> DataFrame:
+def monthly_count_forecast(street: DataFrame, window: int = 6, path_col: str = SOURCE_FILE) -> DataFrame:
     """Forecast each district's crimes for the last published month.
 
-    The model sees the first fourteen months only. It is a damped linear
-    trend: a least-squares line through the last six months, extrapolated one
-    month, averaged with the last observed value, and floored at zero.
+    The model sees the first fourteen months only and predicts the mean of
+    the last ``window`` of them: monthly counts per district are noisy, and a
+    six-month moving average trades a little lag for much less noise than
+    carrying the last month forward.
     """
     series = monthly_series(street, path_col)
     last = len(VALID_MONTHS) - 1
-    window_start = last - 6
-    train = series.where((F.col("monthIndex") >= window_start) & (F.col("monthIndex") < last))
-    xs = list(range(window_start, last))
-    x_mean = sum(xs) / len(xs)
-    sxx = sum((x - x_mean) ** 2 for x in xs)
-    fit = train.groupBy("districtName").agg(
-        F.avg("crimes").alias("y_mean"),
-        (F.sum((F.col("monthIndex") - F.lit(x_mean)) * F.col("crimes")) / F.lit(sxx)).alias("slope"),
-        F.max(F.when(F.col("monthIndex") == last - 1, F.col("crimes"))).alias("y_last"),
-    )
-    trend = F.col("y_mean") + F.col("slope") * F.lit(last - x_mean)
-    return fit.select(
-        "districtName",
-        F.greatest(F.lit(0.0), (trend + F.col("y_last")) / 2.0).cast("double").alias("forecast"),
+    recent = series.where((F.col("monthIndex") >= last - window) & (F.col("monthIndex") < last))
+    return recent.groupBy("districtName").agg(
+        F.greatest(F.lit(0.0), F.avg("crimes")).cast("double").alias("forecast")
     )
 
 
