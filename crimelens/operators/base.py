@@ -126,6 +126,15 @@ def report_weights(street: DataFrame, outcomes: DataFrame, path_col: str = SOURC
     )
 
 
+def _spread_partitions(df: DataFrame) -> int:
+    """Task count for unrolling heavy rows: the session's shuffle partition count.
+
+    Given explicitly, so adaptive execution does not coalesce the (tiny)
+    chunk rows back into one task before they are unrolled.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def expand_rows(
     df: DataFrame, weight: str = "rows", chunk: int = EXPAND_CHUNK, index_col: str | None = None
 ) -> DataFrame:
@@ -133,7 +142,8 @@ def expand_rows(
 
     Light rows unroll where they are. Heavy rows are first cut into chunks of
     at most ``chunk`` copies, and the chunks are hash-partitioned on the first
-    column and the chunk number, so one hot key is unrolled by many tasks.
+    column and the chunk number over a fixed number of tasks, so one hot key
+    is unrolled by many tasks.
     With ``index_col`` each copy also gets its number 0..weight-1.
     """
     cols = [c for c in df.columns if c != weight]
@@ -144,7 +154,7 @@ def expand_rows(
     heavy = (
         df.where(w > chunk)
         .select(*cols, w.alias("_w"), F.explode(F.sequence(F.lit(0), F.floor((w - 1) / chunk))).alias("_part"))
-        .repartition(F.col(cols[0]), F.col("_part"))
+        .repartition(_spread_partitions(df), F.col(cols[0]), F.col("_part"))
         .select(
             *cols,
             "_part",
