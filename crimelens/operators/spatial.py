@@ -153,9 +153,15 @@ def hotspot_significance(street: DataFrame) -> DataFrame:
         F.sum("x").alias("sx"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"),
     )
-    n = stats.select("n").scalar()
-    mean = stats.select(F.col("sx") / F.col("n")).scalar()
-    sd = stats.select(F.sqrt(F.col("sxx") / F.col("n") - F.pow(F.col("sx") / F.col("n"), 2))).scalar()
+    # One scalar subquery for all three statistics, reused wherever referenced.
+    summary = stats.select(
+        F.struct(
+            F.col("n").alias("n"),
+            (F.col("sx") / F.col("n")).alias("mean"),
+            F.sqrt(F.col("sxx") / F.col("n") - F.pow(F.col("sx") / F.col("n"), 2)).alias("sd"),
+        )
+    ).scalar()
+    n, mean, sd = summary.getField("n"), summary.getField("mean"), summary.getField("sd")
     w = F.lit(9.0)
     denom = sd * F.sqrt((n * w - w * w) / (n - 1))
     z = (F.col("local") - mean * w) / denom
