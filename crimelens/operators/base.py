@@ -182,7 +182,7 @@ def build_base_table(street: DataFrame, outcomes: DataFrame, path_col: str = SOU
     return expand_rows(weighted_base(street, outcomes, path_col)).select(*BASE_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) over the tables street_reports and
+# Expected-result SQL (DuckDB dialect) over the tables street_reports and
 # crime_outcomes, stating what the jobs above return.
 
 DISTRICT_FROM_SOURCE_FILE_SQL = """

@@ -186,7 +186,7 @@ def district_similarity(street: DataFrame, outcomes: DataFrame, path_col: str =
     )
 
 
-# Reference SQL (DuckDB dialect) over street_reports and crime_outcomes.
+# Expected-result SQL (DuckDB dialect) over street_reports and crime_outcomes.
 
 DIFFERENT_CRIMES_SQL = f"SELECT DISTINCT crimeType FROM ({BASE_TABLE_SQL})"
 

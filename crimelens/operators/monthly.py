@@ -162,7 +162,7 @@ def monthly_count_forecast(street: DataFrame, window: int = 6, path_col: str = S
     )
 
 
-# Reference SQL (DuckDB dialect) over street_reports.
+# Expected-result SQL (DuckDB dialect) over street_reports.
 
 CRIMES_BY_DISTRICT_MONTH_SQL = f"""
 SELECT {DISTRICT_FROM_SOURCE_FILE_SQL} AS districtName, month,

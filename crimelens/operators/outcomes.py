@@ -124,7 +124,7 @@ def outcome_lag_by_crime_type(street: DataFrame, outcomes: DataFrame) -> DataFra
     )
 
 
-# Reference SQL (DuckDB dialect) over street_reports and crime_outcomes.
+# Expected-result SQL (DuckDB dialect) over street_reports and crime_outcomes.
 
 REPORTS_WITHOUT_OUTCOMES_SQL = """
 SELECT * FROM street_reports s

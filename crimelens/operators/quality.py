@@ -226,7 +226,7 @@ def missing_monthly_files(street: DataFrame, forces: DataFrame) -> DataFrame:
     return expected.join(arrived, "_file", "left_anti").select("slug", "month")
 
 
-# Reference SQL (DuckDB dialect) over street_reports, crime_outcomes and police_districts.
+# Expected-result SQL (DuckDB dialect) over street_reports, crime_outcomes and police_districts.
 
 VALIDATE_STREET_ROWS_SQL = f"""
 WITH r AS (

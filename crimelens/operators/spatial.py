@@ -215,7 +215,7 @@ def kmeans_hotspots(street: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     ).select(F.col("cluster").cast("int"), "centerLatitude", "centerLongitude", "rows", "crimes")
 
 
-# Reference SQL (DuckDB dialect) over street_reports.
+# Expected-result SQL (DuckDB dialect) over street_reports.
 
 GRID_CELL_COUNTS_SQL = """
 SELECT CAST(floor(CAST(latitude AS DECIMAL(18, 6)) * 100) AS INTEGER) AS cellLat,

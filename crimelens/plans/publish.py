@@ -172,7 +172,7 @@ def merge_late_outcomes(
     return read_table(spark, state.base(previous), BASE_SCHEMA)
 
 
-# Reference SQL (DuckDB dialect): name and row count of each published table.
+# Expected-result SQL (DuckDB dialect): name and row count of each published table.
 PUBLISH_CRIME_TABLES_SQL = f"""
 WITH b AS ({BASE_TABLE_SQL})
 SELECT 'base' AS tableName, count(*) AS rowCount FROM b

@@ -171,7 +171,7 @@ def store_with_column_order(df: DataFrame, path: str, columns: list[str]) -> Non
     write_table(df.select(*columns), path)
 
 
-# Reference SQL (DuckDB dialect) over street_reports and crime_outcomes.
+# Expected-result SQL (DuckDB dialect) over street_reports and crime_outcomes.
 
 GET_CRIMES_BY_DISTRICT_SQL = f"""
 SELECT districtName, count FROM ({CRIMES_BY_DISTRICT_SQL})

@@ -1,4 +1,4 @@
-"""Comparison helpers for Spark results against DuckDB reference SQL."""
+"""Comparison helpers for Spark results against expected-result SQL in DuckDB."""
 
 from __future__ import annotations
 

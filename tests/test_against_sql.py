@@ -1,4 +1,4 @@
-"""Each job compared, as a multiset of rows, with reference SQL run by DuckDB.
+"""Each job compared, as a multiset of rows, with expected-result SQL run by DuckDB.
 
 Runs on a regular and on a dirty copy of the tables (nulls, repeated rows,
 repeated keys, odd file names).
@@ -10,7 +10,7 @@ import pytest
 
 from crimelens import catalog
 from crimelens.operators import base, kpis, monthly, outcomes, quality, spatial
-from crimelens.plans import reports
+from crimelens.plans import publish, reports
 from tests.helpers import assert_same_multiset
 
 CASES = {
@@ -67,13 +67,14 @@ CASES = {
     "scan_parquet_typed": base.BASE_TABLE_SQL,
     "store_base_by_district": base.BASE_TABLE_SQL,
     "merge_late_outcomes": base.BASE_TABLE_SQL,
+    "lsoa_hotspots": spatial.LSOA_HOTSPOTS_SQL,
+    "repeat_locations": spatial.REPEAT_LOCATIONS_SQL,
+    "publish_crime_tables": publish.PUBLISH_CRIME_TABLES_SQL,
 }
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, data_dir, name):
-    if name == "merge_late_outcomes" and data_dir.endswith("odd"):
-        pytest.skip("month-by-month merge is covered on the regular tables")
     df = getattr(catalog, name)(spark, data_dir)
     assert_same_multiset(df, data_dir, CASES[name], places=6)
 
