@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crimelens.operators.base import BASE_TABLE_SQL, filter_null_ids, report_weights, weighted_base
+from crimelens.operators.dimensions import broadcast_if_small
 from crimelens.operators.ranking import count_desc_order, top_k, with_positions
 from crimelens.schemas import SOURCE_FILE
 
@@ -152,7 +153,7 @@ def district_similarity(street: DataFrame, outcomes: DataFrame, path_col: str =
 
     A sparse dot product: the (district, type, count) table is joined to
     itself on type. Its size is bounded by districts times types, so the pair
-    step never sees raw rows.
+    step never sees raw rows; the output has one row per pair of districts.
     """
     vec = crimes_by_district_and_type(street, outcomes, path_col).select(
         "districtName", F.coalesce(F.col("crimeType"), F.lit("\u0000null")).alias("t"), "count",
@@ -167,10 +168,13 @@ def district_similarity(street: DataFrame, outcomes: DataFrame, path_col: str =
         .groupBy("districtA", "districtB")
         .agg(F.sum(F.col("ca") * F.col("cb")).alias("dot"))
     )
+    # Every pair of districts is part of the answer, also pairs that share no
+    # type (similarity 0). The pair list is formed from the distinct district
+    # names, one row per district, broadcast only after a size check.
     districts = norms.select("districtName")
-    pairs = (
-        districts.withColumnRenamed("districtName", "districtA")
-        .join(districts.withColumnRenamed("districtName", "districtB"), F.col("districtA") < F.col("districtB"))
+    pairs = districts.withColumnRenamed("districtName", "districtA").join(
+        broadcast_if_small(districts.withColumnRenamed("districtName", "districtB")),
+        F.col("districtA") < F.col("districtB"),
     )
     na = norms.select(F.col("districtName").alias("districtA"), F.col("norm").alias("na"))
     nb = norms.select(F.col("districtName").alias("districtB"), F.col("norm").alias("nb"))
