@@ -82,3 +82,29 @@ def test_job_matches_sql(spark, data_dir, name):
 def test_latest_report_keys(spark, data_dir):
     df = catalog.latest_report_per_crime(spark, data_dir).select("crimeId", "fileMonth", "lastOutcomeCategory")
     assert_same_multiset(df, data_dir, quality.LATEST_REPORT_PER_CRIME_SQL)
+
+
+def test_exported_json_parses_back_to_base(spark, data_dir):
+    from crimelens.plans.reports import parse_base_json
+
+    lines = catalog.export_base_json(spark, data_dir)
+    assert_same_multiset(parse_base_json(lines), data_dir, base.BASE_TABLE_SQL)
+
+
+def test_latest_report_rows_exist(spark, data_dir):
+    # The kept row must be a real street row of that id with the chosen file month and status.
+    df = catalog.latest_report_per_crime(spark, data_dir).select(
+        "crimeId", "fileMonth", "month", "crimeType", "lastOutcomeCategory", "sourceFile"
+    )
+    sql = """
+    SELECT DISTINCT k.crimeId, k.fileMonth, s.month, s.crimeType, s.lastOutcomeCategory, s.sourceFile
+    FROM ({keys}) k JOIN street_reports s
+      ON s.crimeId = k.crimeId AND split_part(s.sourceFile, '/', 1) = k.fileMonth
+     AND s.lastOutcomeCategory IS NOT DISTINCT FROM k.lastOutcomeCategory
+    """.format(keys=quality.LATEST_REPORT_PER_CRIME_SQL)
+    from tests.helpers import rows_of, sql_rows
+
+    got = rows_of(df)
+    allowed = sql_rows(data_dir, sql)
+    assert sum(got.values()) == len({k[0] for k in allowed})
+    assert not (set(got) - set(allowed))
