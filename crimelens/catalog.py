@@ -2,22 +2,38 @@
 
 Each function takes a session and the folder holding ``street_reports``,
 ``crime_outcomes`` and ``police_districts`` as Parquet, and returns the job's
-result as a DataFrame. Jobs that store tables write them to a fresh folder
-under the session's checkpoint directory (``spark.checkpoint.dir``).
+result as a DataFrame. Each job first applies the runtime options of
+``crimelens.session.tune`` to the session. Jobs that store tables write them
+to a fresh folder under the session's checkpoint directory
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crimelens.operators import approx, base, kpis, monthly, outcomes, prediction, quality, spatial
 from crimelens.plans import publish, reports
 from crimelens.schemas import BASE_SCHEMA
-from crimelens.session import work_folder
+from crimelens.session import tune, work_folder
 from crimelens.sources import tables
 from crimelens.sources.stored_tables import TableNotFoundError, read_table, write_table
 
 
+def job(fn: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Mark a runnable job: the session gets the runtime options of ``tune`` first."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        tune(spark)
+        return fn(spark, data_dir)
+
+    return run
+
+
 def _inputs(spark: SparkSession, data_dir: str):
     return tables.street_reports(spark, data_dir), tables.crime_outcomes(spark, data_dir)
 
@@ -25,22 +41,27 @@ def _inputs(spark: SparkSession, data_dir: str):
 # The base table and its parts
 
 
+@job
 def build_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.build_base_table(*_inputs(spark, data_dir))
 
 
+@job
 def filter_null_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.filter_null_ids(tables.street_reports(spark, data_dir))
 
 
+@job
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.project_columns(tables.street_reports(spark, data_dir))
 
 
+@job
 def left_join_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.left_join_outcomes(*_inputs(spark, data_dir))
 
 
+@job
 def resolve_last_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     from crimelens.functions.columns import resolve_last_outcome as resolve
 
@@ -48,6 +69,7 @@ def resolve_last_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("crimeId", "outcomeType", "lastOutcomeCategory", resolve().alias("lastOutcome"))
 
 
+@job
 def district_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
     from crimelens.functions.columns import district_from_path
 
@@ -58,50 +80,62 @@ def district_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
 # KPIs
 
 
+@job
 def different_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.different_crimes(tables.street_reports(spark, data_dir))
 
 
+@job
 def crimes_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.crimes_by_district(*_inputs(spark, data_dir))
 
 
+@job
 def crimes_by_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.crimes_by_crime_type(*_inputs(spark, data_dir))
 
 
+@job
 def sort_by_count_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.sort_by_count_desc(kpis.crimes_by_crime_type(*_inputs(spark, data_dir)), "crimeType")
 
 
+@job
 def crimes_by_district_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.crimes_by_district_and_type(*_inputs(spark, data_dir))
 
 
+@job
 def distinct_crimes_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.distinct_crimes_by_district(*_inputs(spark, data_dir))
 
 
+@job
 def crime_type_share_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.crime_type_share_by_district(*_inputs(spark, data_dir))
 
 
+@job
 def top_crime_types_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.top_crime_types_per_district(*_inputs(spark, data_dir), k=3)
 
 
+@job
 def outcome_mix_by_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.outcome_mix_by_crime_type(*_inputs(spark, data_dir))
 
 
+@job
 def cube_district_type_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.cube_district_type_outcome(*_inputs(spark, data_dir))
 
 
+@job
 def rollup_region_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.rollup_region_district(*_inputs(spark, data_dir), tables.police_districts(spark, data_dir))
 
 
+@job
 def district_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.district_similarity(*_inputs(spark, data_dir))
 
@@ -109,38 +143,47 @@ def district_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 # Monthly series
 
 
+@job
 def crimes_by_district_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.crimes_by_district_month(tables.street_reports(spark, data_dir))
 
 
+@job
 def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.month_over_month_change(tables.street_reports(spark, data_dir))
 
 
+@job
 def rolling_three_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.rolling_three_month_counts(tables.street_reports(spark, data_dir))
 
 
+@job
 def district_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.district_rank_by_month(tables.street_reports(spark, data_dir))
 
 
+@job
 def pivot_type_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.pivot_type_by_month(tables.street_reports(spark, data_dir))
 
 
+@job
 def trend_slope_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.trend_slope_by_district(tables.street_reports(spark, data_dir))
 
 
+@job
 def anomalous_district_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.anomalous_district_months(tables.street_reports(spark, data_dir))
 
 
+@job
 def monthly_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.monthly_count_forecast(tables.street_reports(spark, data_dir))
 
 
+@job
 def outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.outcome_classifier(*_inputs(spark, data_dir))
 
@@ -148,30 +191,37 @@ def outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports and outcomes
 
 
+@job
 def reports_without_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.reports_without_outcomes(*_inputs(spark, data_dir))
 
 
+@job
 def orphan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.orphan_outcomes(*_inputs(spark, data_dir))
 
 
+@job
 def crime_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.crime_fanout_profile(*_inputs(spark, data_dir))
 
 
+@job
 def resolution_rate_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.resolution_rate_by_district(*_inputs(spark, data_dir))
 
 
+@job
 def outcomes_by_force_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.outcomes_by_force_month(tables.crime_outcomes(spark, data_dir))
 
 
+@job
 def latest_outcome_per_crime(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.latest_outcome_per_crime(*_inputs(spark, data_dir))
 
 
+@job
 def outcome_lag_by_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.outcome_lag_by_crime_type(*_inputs(spark, data_dir))
 
@@ -179,11 +229,13 @@ def outcome_lag_by_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
 # Input quality
 
 
+@job
 def validate_street_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = quality.validate_street_rows(tables.street_reports(spark, data_dir))
     return _store_checked(spark, checked, "street-validation")
 
 
+@job
 def validate_outcome_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     street, outcome_rows = _inputs(spark, data_dir)
     checked = quality.validate_outcome_rows(outcome_rows, street)
@@ -197,42 +249,51 @@ def _store_checked(spark: SparkSession, checked: DataFrame, name: str) -> DataFr
     return spark.read.schema(checked.schema).parquet(root).select(*checked.columns)
 
 
+@job
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.exact_duplicate_rows(tables.street_reports(spark, data_dir))
 
 
+@job
 def conflicting_crime_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicting_crime_reports(tables.street_reports(spark, data_dir))
 
 
+@job
 def latest_report_per_crime(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.latest_report_per_crime(tables.street_reports(spark, data_dir))
 
 
+@job
 def crime_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.crime_type_variants(tables.street_reports(spark, data_dir))
 
 
+@job
 def district_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.district_name_variants(
         tables.street_reports(spark, data_dir), tables.police_districts(spark, data_dir)
     )
 
 
+@job
 def late_filed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_filed_reports(tables.street_reports(spark, data_dir))
 
 
+@job
 def cross_border_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cross_border_reports(tables.street_reports(spark, data_dir))
 
 
+@job
 def reports_far_from_force_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reports_far_from_force_centre(
         tables.street_reports(spark, data_dir), tables.police_districts(spark, data_dir)
     )
 
 
+@job
 def missing_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_monthly_files(
         tables.street_reports(spark, data_dir), tables.police_districts(spark, data_dir)
@@ -242,30 +303,37 @@ def missing_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # Spatial
 
 
+@job
 def grid_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.grid_cell_counts(tables.street_reports(spark, data_dir))
 
 
+@job
 def crimes_near_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.crimes_near_point(tables.street_reports(spark, data_dir), 51.49, -0.11, 1500.0)
 
 
+@job
 def near_repeat_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.near_repeat_pairs(tables.street_reports(spark, data_dir), 200.0)
 
 
+@job
 def hotspot_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.hotspot_significance(tables.street_reports(spark, data_dir))
 
 
+@job
 def lsoa_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.lsoa_hotspots(tables.street_reports(spark, data_dir), k=20)
 
 
+@job
 def repeat_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.repeat_locations(tables.street_reports(spark, data_dir), min_crimes=5)
 
 
+@job
 def kmeans_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.kmeans_hotspots(tables.street_reports(spark, data_dir), k=10)
 
@@ -273,18 +341,22 @@ def kmeans_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 # Approximate answers and samples
 
 
+@job
 def approx_distinct_crimes_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct_crimes_by_district(tables.street_reports(spark, data_dir))
 
 
+@job
 def approx_lsoa_crime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_lsoa_crime_quantiles(tables.street_reports(spark, data_dir))
 
 
+@job
 def approx_frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_frequent_locations(tables.street_reports(spark, data_dir))
 
 
+@job
 def sample_base_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sample_base_by_district(*_inputs(spark, data_dir), fraction=0.01, seed=17)
 
@@ -292,6 +364,7 @@ def sample_base_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stored tables and the read endpoints
 
 
+@job
 def publish_crime_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = publish.PublishedPaths.under(work_folder(spark, "published"))
     return publish.publish_crime_tables(spark, *_inputs(spark, data_dir), paths)
@@ -303,26 +376,32 @@ def _published(spark: SparkSession, data_dir: str) -> publish.PublishedPaths:
     return paths
 
 
+@job
 def get_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.get_data(spark, _published(spark, data_dir).base, 100)
 
 
+@job
 def get_crimes_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.get_crimes_by_district(spark, _published(spark, data_dir).crimes_by_district, 10)
 
 
+@job
 def get_crimes_by_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.get_crimes_by_crime_type(spark, _published(spark, data_dir).crimes_by_crime_type)
 
 
+@job
 def get_different_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.get_different_crimes(spark, _published(spark, data_dir).different_crimes)
 
 
+@job
 def paged_base_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.paged_base_rows(base.build_base_table(*_inputs(spark, data_dir)), page=3, page_size=50)
 
 
+@job
 def kpi_result_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     street, outcome_rows = _inputs(spark, data_dir)
     return reports.kpi_result_documents(
@@ -332,12 +411,14 @@ def kpi_result_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def export_base_json(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_folder(spark, "base-json")
     reports.export_json_lines(base.build_base_table(*_inputs(spark, data_dir)), path)
     return reports.read_json_lines(spark, path)
 
 
+@job
 def write_parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     street, outcome_rows = _inputs(spark, data_dir)
     path = work_folder(spark, "overwrite")
@@ -346,6 +427,7 @@ def write_parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path, BASE_SCHEMA)
 
 
+@job
 def scan_parquet_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_folder(spark, "typed")
     shuffled = ["lastOutcome", "crimeType", "longitude", "latitude", "districtName", "crimeId"]
@@ -360,12 +442,14 @@ def scan_parquet_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path, BASE_SCHEMA)
 
 
+@job
 def store_base_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_folder(spark, "base-by-district")
     reports.store_base_by_district(base.build_base_table(*_inputs(spark, data_dir)), path)
     return reports.read_base_by_district(spark, path)
 
 
+@job
 def merge_late_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.merge_late_outcomes(spark, *_inputs(spark, data_dir), work_folder(spark, "merge"))
 

@@ -2,8 +2,11 @@
 
 The library never creates a session; callers pass theirs. ``tune`` sets the
 runtime SQL options that matter for these jobs: adaptive execution (runtime
-re-planning, partition coalescing and skew-join splitting) and the session
-time zone. ``work_folder`` hands out fresh folders under the checkpoint
+re-planning, partition coalescing and skew-join splitting), run-time bloom
+filters, a RocksDB state store for streaming state and the session time
+zone. The shuffle partition count is left to the caller: set it high for
+large inputs (about one partition per 128 MB of shuffled data) and adaptive
+execution coalesces what turns out smaller. ``work_folder`` hands out fresh folders under the checkpoint
 directory the cluster names in ``spark.checkpoint.dir``.
 """
 
@@ -15,9 +18,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 RUNTIME_OPTIONS = {
+    # Re-plan at stage boundaries: coalesce small shuffle partitions towards
+    # the advisory size, split skewed join partitions, switch joins to
+    # broadcast when a side turns out small at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Let a selective join side prune the other side's scan at run time.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Keep streaming state (join buffers, dedup keys, aggregates) in RocksDB
+    # on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
 }
 
