@@ -226,6 +226,11 @@ def outcome_lag_by_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.outcome_lag_by_crime_type(*_inputs(spark, data_dir))
 
 
+@job
+def outcome_lag_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.outcome_lag_by_district(*_inputs(spark, data_dir))
+
+
 # Input quality
 
 
@@ -323,6 +328,11 @@ def hotspot_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.hotspot_significance(tables.street_reports(spark, data_dir))
 
 
+@job
+def crimes_by_lsoa_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.crimes_by_lsoa_month(tables.street_reports(spark, data_dir))
+
+
 @job
 def lsoa_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.lsoa_hotspots(tables.street_reports(spark, data_dir), k=20)

@@ -124,6 +124,36 @@ def outcome_lag_by_crime_type(street: DataFrame, outcomes: DataFrame) -> DataFra
     )
 
 
+def outcome_lag_by_district(street: DataFrame, outcomes: DataFrame, path_col: str = SOURCE_FILE) -> DataFrame:
+    """Months from a crime's first report to its first outcome, per district.
+
+    The district view of ``outcome_lag_by_crime_type``: an id counts under
+    every district its valid-month street rows come from.
+    """
+    valid_street = filter_null_ids(street).where(is_valid_month("month"))
+    first_report = valid_street.groupBy("crimeId").agg(F.min("month").alias("reportMonth"))
+    first_outcome = (
+        filter_null_ids(outcomes)
+        .where(is_valid_month("month"))
+        .groupBy("crimeId")
+        .agg(F.min("month").alias("firstOutcome"))
+    )
+    lags = first_report.join(first_outcome, "crimeId").select(
+        "crimeId", (month_number("firstOutcome") - month_number("reportMonth")).alias("lag")
+    )
+    districts = valid_street.select("crimeId", district_from_path(path_col).alias("districtName")).distinct()
+    return (
+        districts.join(lags, "crimeId")
+        .groupBy("districtName")
+        .agg(
+            F.count(F.lit(1)).alias("crimes"),
+            F.avg("lag").alias("avgLag"),
+            F.max("lag").cast("int").alias("maxLag"),
+            F.avg((F.col("lag") <= 1).cast("double")).alias("withinOneMonth"),
+        )
+    )
+
+
 # Expected-result SQL (DuckDB dialect) over street_reports and crime_outcomes.
 
 REPORTS_WITHOUT_OUTCOMES_SQL = """
@@ -193,3 +223,20 @@ t AS (SELECT DISTINCT crimeId, crimeType FROM s)
 SELECT t.crimeType, count(*) AS crimes, avg(lag) AS avgLag, CAST(max(lag) AS INTEGER) AS maxLag
 FROM t JOIN l USING (crimeId) GROUP BY t.crimeType
 """
+
+OUTCOME_LAG_BY_DISTRICT_SQL = f"""
+WITH s AS (SELECT * FROM street_reports WHERE crimeId IS NOT NULL AND crimeId <> '' AND {_VALID}),
+o AS (SELECT crimeId, min(month) AS firstOutcome FROM crime_outcomes
+      WHERE crimeId IS NOT NULL AND crimeId <> '' AND {_VALID} GROUP BY crimeId),
+r AS (SELECT crimeId, min(month) AS reportMonth FROM s GROUP BY crimeId),
+l AS (
+  SELECT r.crimeId,
+         (CAST(substr(firstOutcome, 1, 4) AS INTEGER) * 12 + CAST(substr(firstOutcome, 6, 2) AS INTEGER))
+       - (CAST(substr(reportMonth, 1, 4) AS INTEGER) * 12 + CAST(substr(reportMonth, 6, 2) AS INTEGER)) AS lag
+  FROM r JOIN o USING (crimeId)
+),
+d AS (SELECT DISTINCT crimeId, {DISTRICT_FROM_SOURCE_FILE_SQL} AS districtName FROM s)
+SELECT d.districtName, count(*) AS crimes, avg(lag) AS avgLag, CAST(max(lag) AS INTEGER) AS maxLag,
+       avg(CASE WHEN lag <= 1 THEN 1.0 ELSE 0.0 END) AS withinOneMonth
+FROM d JOIN l USING (crimeId) GROUP BY d.districtName
+"""

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crimelens.functions.columns import has_id, haversine_m, is_valid_month
+from crimelens.functions.columns import haversine_m, is_valid_month
 from crimelens.operators.base import DISTRICT_FROM_SOURCE_FILE_SQL, filter_null_ids
 from crimelens.schemas import EARTH_RADIUS_M, VALID_MONTHS
 
@@ -215,6 +215,20 @@ def kmeans_hotspots(street: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     ).select(F.col("cluster").cast("int"), "centerLatitude", "centerLongitude", "rows", "crimes")
 
 
+def crimes_by_lsoa_month(street: DataFrame) -> DataFrame:
+    """Rows and distinct crimes per small area and published month.
+
+    The small-area series behind local trend maps; rows without an area code
+    or outside the published months are left out.
+    """
+    return (
+        filter_null_ids(street)
+        .where(F.col("LSOAcode").isNotNull() & is_valid_month("month"))
+        .groupBy("LSOAcode", "month")
+        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("crimeId").alias("crimes"))
+    )
+
+
 # Expected-result SQL (DuckDB dialect) over street_reports.
 
 GRID_CELL_COUNTS_SQL = """
@@ -282,6 +296,13 @@ def repeat_locations(street: DataFrame, min_crimes: int = 5, path_col: str = "so
     )
 
 
+CRIMES_BY_LSOA_MONTH_SQL = f"""
+SELECT LSOAcode, month, count(*) AS rows, count(DISTINCT crimeId) AS crimes
+FROM street_reports
+WHERE crimeId IS NOT NULL AND crimeId <> '' AND LSOAcode IS NOT NULL AND month IN ({_MONTH_LIST})
+GROUP BY 1, 2
+"""
+
 REPEAT_LOCATIONS_SQL = f"""
 SELECT {DISTRICT_FROM_SOURCE_FILE_SQL} AS districtName, location, month,
        count(DISTINCT crimeId) AS crimes, count(DISTINCT crimeType) AS types

@@ -70,6 +70,8 @@ CASES = {
     "lsoa_hotspots": spatial.LSOA_HOTSPOTS_SQL,
     "repeat_locations": spatial.REPEAT_LOCATIONS_SQL,
     "publish_crime_tables": publish.PUBLISH_CRIME_TABLES_SQL,
+    "outcome_lag_by_district": outcomes.OUTCOME_LAG_BY_DISTRICT_SQL,
+    "crimes_by_lsoa_month": spatial.CRIMES_BY_LSOA_MONTH_SQL,
 }
 
 
