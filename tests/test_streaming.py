@@ -113,3 +113,27 @@ def test_monthly_counts_divert_late_rows(spark, folders):
     got = {(r["month"], r["crimeType"]): r["rows"] for r in jobs.read_keyed_table(spark, out, ["month", "crimeType"]).collect()}
     assert got == {("2018-09", "Drugs"): 1, ("2018-07", "Drugs"): 1}
     assert [r["crimeId"] for r in spark.read.parquet(late).collect()] == ["c"]
+
+
+def test_continuous_publish_resumes_after_a_stop(spark, folders):
+    from crimelens.schemas import CRIMES_BY_DISTRICT_SCHEMA
+    from crimelens.sources.stored_tables import read_table
+    from crimelens.streaming import ingest
+
+    street = Incoming(spark, STREET_TABLE_SCHEMA)
+    outcomes = Incoming(spark, OUTCOMES_TABLE_SCHEMA)
+    published = ingest.IngestFolders(folders("published"))
+    checkpoint = folders("checkpoint")
+
+    def run():
+        ingest.ingest_new_month_files(spark, street.stream(), outcomes.stream(), published, checkpoint).awaitTermination()
+
+    street.land([_street("a", "2018-07", "kent"), _street("b", "2018-07", "isle-of-x")], "m1")
+    outcomes.land([_outcome("a", "2018-07", "Fined")], "m1")
+    run()
+    # A late outcome for an earlier report, a new report and a re-issued one.
+    street.land([_street("c", "2018-08", "kent"), _street("b", "2018-07", "isle-of-x", file_month="2018-08")], "m2")
+    outcomes.land([_outcome("a", "2018-08", "Charged"), _outcome("b", "2018-08", "Warned")], "m2")
+    run()
+    got = {r["districtName"]: r["count"] for r in read_table(spark, published.crimes_by_district, CRIMES_BY_DISTRICT_SCHEMA).collect()}
+    assert got == {"kent": 3, "isle of x": 2}
