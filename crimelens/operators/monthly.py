@@ -128,20 +128,30 @@ def anomalous_district_months(street: DataFrame, z_limit: float = 2.0, path_col:
     """District-months whose crimes lie more than ``z_limit`` standard deviations from the district mean.
 
     Mean and population standard deviation run over the fifteen months; a
-    district with no variation flags nothing.
+    district with no variation flags nothing. With S the sum and Q the sum of
+    squares of a district's n monthly counts, z = (n * crimes - S) /
+    sqrt(n * Q - S * S), which equals (crimes - mean) / sd and is computed from
+    exact integer sums, so it does not depend on summation order.
     """
     series = monthly_series(street, path_col)
+    n = len(VALID_MONTHS)
     w = Window.partitionBy("districtName")
     stats = series.select(
         "districtName",
         "month",
         "crimes",
-        F.avg("crimes").over(w).alias("mean"),
-        F.stddev_pop("crimes").over(w).alias("sd"),
+        F.sum("crimes").over(w).alias("s"),
+        F.sum(F.col("crimes") * F.col("crimes")).over(w).alias("q"),
     )
+    spread = F.col("q") * n - F.col("s") * F.col("s")
     return (
-        stats.where(F.col("sd") > 0)
-        .select("districtName", "month", "crimes", ((F.col("crimes") - F.col("mean")) / F.col("sd")).alias("z"))
+        stats.where(spread > 0)
+        .select(
+            "districtName",
+            "month",
+            "crimes",
+            ((F.col("crimes") * n - F.col("s")).cast("double") / F.sqrt(spread.cast("double"))).alias("z"),
+        )
         .where(F.abs(F.col("z")) > z_limit)
     )
 
@@ -217,17 +227,21 @@ WITH s AS (
          (CAST(substr(month, 1, 4) AS INTEGER) - 2018) * 12 + CAST(substr(month, 6, 2) AS INTEGER) - 7 AS x
   FROM ({MONTHLY_SERIES_SQL})
 )
-SELECT districtName, regr_slope(crimes, x) AS slope, avg(crimes) AS meanCrimes
+SELECT districtName, sum((x - 7.0) * crimes) / 280.0 AS slope, sum(crimes) / 15.0 AS meanCrimes
 FROM s GROUP BY districtName
 """
 
 ANOMALOUS_DISTRICT_MONTHS_SQL = f"""
 WITH s AS (
   SELECT districtName, month, crimes,
-         avg(crimes) OVER (PARTITION BY districtName) AS mean,
-         stddev_pop(crimes) OVER (PARTITION BY districtName) AS sd
+         sum(crimes) OVER (PARTITION BY districtName) AS s,
+         sum(crimes * crimes) OVER (PARTITION BY districtName) AS q
   FROM ({MONTHLY_SERIES_SQL})
+),
+z AS (
+  SELECT districtName, month, crimes,
+         CAST(crimes * 15 - s AS DOUBLE) / sqrt(CAST(q * 15 - s * s AS DOUBLE)) AS z
+  FROM s WHERE q * 15 - s * s > 0
 )
-SELECT districtName, month, crimes, (crimes - mean) / sd AS z
-FROM s WHERE sd > 0 AND abs((crimes - mean) / sd) > 2
+SELECT * FROM z WHERE abs(z) > 2
 """

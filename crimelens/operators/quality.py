@@ -316,10 +316,10 @@ GROUP BY 1, 2
 REPORTS_FAR_FROM_FORCE_CENTRE_SQL = """
 WITH d AS (
   SELECT s.crimeId, s.sourceFile, s.latitude, s.longitude,
-         2 * 6371.0088 * asin(sqrt(least(1, greatest(0,
-           pow(sin(radians(p.centerLatitude - s.latitude) / 2), 2)
+         2 * 6371008.8 * asin(sqrt(least(1, greatest(0,
+           pow(sin((radians(p.centerLatitude) - radians(s.latitude)) / 2), 2)
            + cos(radians(s.latitude)) * cos(radians(p.centerLatitude))
-             * pow(sin(radians(p.centerLongitude - s.longitude) / 2), 2))))) AS distanceKm
+             * pow(sin((radians(p.centerLongitude) - radians(s.longitude)) / 2), 2))))) / 1000 AS distanceKm
   FROM street_reports s JOIN police_districts p ON p.forceName = s.reportedBy
   WHERE s.latitude IS NOT NULL AND s.longitude IS NOT NULL
 )

@@ -241,8 +241,8 @@ GROUP BY 1, 2
 """
 
 _HAVERSINE = """2 * 6371008.8 * asin(sqrt(least(1, greatest(0,
-    pow(sin(radians({lat2} - {lat1}) / 2), 2)
-    + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)))))"""
+    pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)
+    + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)))))"""
 
 CRIMES_NEAR_POINT_SQL = f"""
 SELECT crimeType, count(DISTINCT crimeId) AS crimes, count(*) AS rows
