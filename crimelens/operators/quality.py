@@ -155,6 +155,8 @@ def district_name_variants(street: DataFrame, forces: DataFrame, path_col: str =
     per_name = per_file.groupBy(district_from_path("_file").alias("districtName")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("_rows").cast("long").alias("rows")
     )
+    # Both lookups derive from the force table, whose size force_names has
+    # checked, so they are broadcast as well.
     names = force_names(forces)
     exact = names.select(F.col("slugName").alias("districtName")).distinct().withColumn("knownExact", F.lit(True))
     folded = names.select(F.lower("slugName").alias("_lower")).distinct().withColumn("knownIgnoringCase", F.lit(True))
