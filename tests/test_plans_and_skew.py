@@ -101,3 +101,15 @@ def test_base_row_count_law(spark, reports, outs):
     by_type = kpis.crimes_by_crime_type(street, outcomes).collect()
     assert by_district == expected == sum(r["count"] for r in by_type)
     assert {r["crimeType"] for r in by_type} == {r["crimeType"] for r in kpis.different_crimes(street).collect()}
+
+
+def test_broadcast_only_within_bound(spark):
+    from crimelens.operators.dimensions import broadcast_if_small
+
+    small = spark.range(10)
+    big = spark.range(1000)
+    probe = spark.range(100_000).withColumnRenamed("id", "k")
+    with_small = probe.join(broadcast_if_small(small, max_rows=100), probe.k == small.id)
+    with_big = probe.join(broadcast_if_small(big, max_rows=100), probe.k == big.id)
+    assert "broadcast" in with_small._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in with_big._jdf.queryExecution().analyzed().toString().lower()
