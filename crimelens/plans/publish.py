@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimelens.functions.columns import file_month, has_id
+from crimelens.functions.columns import has_id
 from crimelens.operators.base import BASE_TABLE_SQL, build_base_table
 from crimelens.schemas import (
     BASE_SCHEMA,
@@ -166,7 +166,9 @@ def merge_late_outcomes(
     state = MergeState(root)
     previous = None
     for month in months or VALID_MONTHS:
-        in_month = file_month(SOURCE_FILE) == F.lit(month)
+        # The same test as "month folder == month", written as a prefix match
+        # so Parquet can skip row groups of other months.
+        in_month = F.col(SOURCE_FILE).startswith(f"{month}/") | (F.col(SOURCE_FILE) == F.lit(month))
         merge_month(spark, state, month, street.where(in_month), outcomes.where(in_month), previous)
         previous = month
     return read_table(spark, state.base(previous), BASE_SCHEMA)
