@@ -113,3 +113,15 @@ def test_broadcast_only_within_bound(spark):
     with_big = probe.join(broadcast_if_small(big, max_rows=100), probe.k == big.id)
     assert "broadcast" in with_small._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in with_big._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_radius_search_prunes_by_bounding_box(spark, small_dir):
+    from crimelens.operators import spatial
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "4000")
+    try:
+        plan = _plan(spatial.crimes_near_point(tables.street_reports(spark, small_dir), 51.49, -0.11, 1500.0))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(latitude," in pushed and "LessThanOrEqual(longitude," in pushed
