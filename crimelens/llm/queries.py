@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimelens.llm import repeated_text
+from crimelens.llm import near_duplicates, repeated_text
 from crimelens.llm.tables import read
 
 
@@ -23,3 +23,11 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles; the least id of each group is kept."""
+    found = near_duplicates.near_duplicates(read(spark, data_dir, "documents"), words=4, percent=80)
+    return found.select(
+        "doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")
+    )
