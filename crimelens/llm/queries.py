@@ -6,12 +6,21 @@ returns one row per document, page or match as its operation defines.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimelens.llm import near_duplicates, repeated_text
+from crimelens.llm import near_duplicates, packing, repeated_text
 from crimelens.llm.tables import read
 
+TOKENIZER = "byte_bpe_50k.json"
+
+
+def tokenizer_file() -> str:
+    """The vocabulary used for packing, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur elsewhere too."""
@@ -31,3 +40,11 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")
     )
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of all documents, packed into sequences of at most 2048 tokens."""
+    pieces = packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_file(), end_id=1, capacity=2048)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
