@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimelens.llm import near_duplicates, packing, repeated_text
+from crimelens.llm import language_model, near_duplicates, packing, repeated_text
 from crimelens.llm.tables import read
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -48,3 +48,13 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def remainder(of: int) -> Column:
+    """A fixed fold of the documents: the CRC-32 of the id written as text, modulo ``of``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of all documents; a fifth of them are held out of training."""
+    return language_model.score_documents(read(spark, data_dir, "documents"), held_out=remainder(5) == 1)
