@@ -95,17 +95,22 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         start = stop
 
 
+@lru_cache(maxsize=4)
+def _members(breaks: bytes) -> np.ndarray:
+    inside = np.ones(256, bool)
+    inside[list(breaks)] = False
+    return inside
+
+
 class Words:
-    """The words of many rows: maximal runs of bytes other than WORD_BREAKS.
+    """The words of many rows: maximal runs of bytes other than ``breaks``.
 
     ``starts`` and ``ends`` are byte positions, ``hashes`` ignore the case of
     A-Z, and the words of row ``i`` are ``bounds[i]`` to ``bounds[i + 1]``.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        inside = np.ones(256, bool)
-        inside[list(WORD_BREAKS)] = False
-        inside = inside[data]
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, breaks: bytes = WORD_BREAKS):
+        inside = _members(breaks)[data]
         first = np.zeros(len(data) + 1, bool)
         first[offsets] = True
         opens, closes = inside.copy(), inside.copy()
@@ -113,7 +118,8 @@ class Words:
         closes[:-1] &= ~inside[1:] | first[1:-1]
         self.starts, self.ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         self.bounds = np.searchsorted(self.starts, offsets)
-        self.hashes = StretchHashes(data, fold_case=True).of(self.starts, self.ends)
+        self.stretches = StretchHashes(data, fold_case=True)
+        self.hashes = self.stretches.of(self.starts, self.ends)
 
 
 def moving_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimelens.llm import language_model, near_duplicates, packing, repeated_text
+from crimelens.llm import language_model, near_duplicates, packing, repeated_text, toxicity as toxic_text
 from crimelens.llm.tables import read
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -58,3 +58,21 @@ def remainder(of: int) -> Column:
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probabilities of all documents; a fifth of them are held out of training."""
     return language_model.score_documents(read(spark, data_dir, "documents"), held_out=remainder(5) == 1)
+
+
+# Documents that score this high or higher count as toxic.
+TOXIC = 0.3
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxic_text.ToxicityModel:
+    """A model that learns from the labelled documents outside the held-out quarter."""
+    return toxic_text.train(docs, labels, learn=remainder(4) != 2)
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document."""
+    docs = read(spark, data_dir, "documents")
+    model = toxicity_model(docs, read(spark, data_dir, "labels"))
+    held_out = F.coalesce(remainder(4) == 2, F.lit(False)).alias("held_out")
+    scored = docs.select("doc_id", held_out, toxic_text.toxicity(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
