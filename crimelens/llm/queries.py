@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimelens.llm import language_model, near_duplicates, packing, repeated_text, toxicity as toxic_text
+from crimelens.llm import decontamination, language_model, near_duplicates, packing, repeated_text, toxicity as toxic_text
 from crimelens.llm.tables import read
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -76,3 +76,10 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(remainder(4) == 2, F.lit(False)).alias("held_out")
     scored = docs.select("doc_id", held_out, toxic_text.toxicity(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, exactly or with up to 15 % of their characters edited."""
+    return decontamination.find_items(
+        read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), tolerance=0.15
+    )
