@@ -111,7 +111,7 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column) -> ToxicityModel:
     )
     texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_RUNS), F.lit(0)))
-    begin = [F.transform(F.filter("words", lambda w, n=n: F.octet_length(w) >= n), lambda w, n=n: _first_bytes(w, n)) for n in BEGINNINGS]
+    begin = [_beginnings("words", n) for n in BEGINNINGS]
     marks = F.array_distinct(F.concat(F.transform("words", lambda w: F.concat(w, F.lit(" "))), *begin))
     toxic = F.col("toxic").cast("long")
     counted = (
@@ -123,7 +123,7 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column) -> ToxicityModel:
     bad, n = texts.agg(F.coalesce(F.sum(toxic), F.lit(0)), F.count("*")).first()
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("n") - F.col("bad") + 0.5) / (n - bad + 1))
     markers = (
-        counted.where(F.col("bad") >= max(2, 0.004 * bad))
+        counted.where(F.col("mark").isNotNull() & (F.col("bad") >= max(2, 0.004 * bad)))
         .withColumn("odds", odds)
         .where("odds > 3")
         .orderBy(F.desc("odds"), "mark")
@@ -160,10 +160,14 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column) -> ToxicityModel:
     return model
 
 
-def _first_bytes(word: Column, n: int) -> Column:
-    """The first ``n`` bytes of a word; null where they end within a character."""
-    begin = F.substring(F.encode(word, "UTF-8"), 1, n)
-    return F.when(F.is_valid_utf8(begin.cast("string")), begin.cast("string"))
+def _beginnings(words: str, size: int) -> Column:
+    """The first ``size`` bytes of each word that has as many; null where they end within a character."""
+
+    def begin(word: Column) -> Column:
+        first = F.substring(F.encode(word, "UTF-8"), 1, size).cast("string")
+        return F.when(F.is_valid_utf8(first), first)
+
+    return F.transform(F.filter(words, lambda word: F.octet_length(word) >= size), begin)
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
