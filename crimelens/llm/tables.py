@@ -26,6 +26,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def once(value: Column) -> Column:
+    """A column that is worked out once for each row, however often it is used.
+
+    Spark may copy a column's expression to each place that refers to it, also
+    into functions that run for every element of an array. It leaves alone
+    what comes from exploding an array, here one with a single element.
+    """
+    return F.explode(F.array(value))
+
+
 def row_keys(id_col: str = "doc_id", text_col: str = "text") -> list[Column]:
     """Columns ``row_id`` and ``row_hash``, which tell a row by its id and text.
 
