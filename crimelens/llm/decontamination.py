@@ -208,15 +208,17 @@ def holds_item(benchmark: DataFrame, text: Column, tolerance: float = 0.15) -> C
     """Whether a text holds any benchmark item; false for a null text."""
     held = F.lit(False)
     for matcher in matchers(benchmark, tolerance):
-        shared = benchmark.sparkSession.sparkContext.broadcast(matcher)
+        held = held | F.arrow_udf(_looks(benchmark.sparkSession.sparkContext.broadcast(matcher)), "boolean")(text)
+    return held
 
-        def look(texts: pa.Array, shared=shared) -> pa.Array:
-            found = np.zeros(len(texts), bool)
-            done = 0
-            for rows in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
-                found[[done + m[0] for m in shared.value.matches(rows.column("text"))]] = True
-                done += rows.num_rows
-            return pa.array(found)
 
-        held = held | F.arrow_udf(look, "boolean")(text)
-    return held
+def _looks(shared):
+    def look(texts: pa.Array) -> pa.Array:
+        found = np.zeros(len(texts), bool)
+        done = 0
+        for rows in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
+            found[[done + m[0] for m in shared.value.matches(rows.column("text"))]] = True
+            done += rows.num_rows
+        return pa.array(found)
+
+    return look

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimelens.llm import decontamination, language_model, near_duplicates, packing, repeated_text, toxicity as toxic_text
+from crimelens.llm import (
+    decontamination,
+    fingerprints,
+    language_model,
+    licenses,
+    line_chunks,
+    near_duplicates,
+    packing,
+    page_text,
+    repeated_text,
+)
+from crimelens.llm import toxicity as toxic_text
 from crimelens.llm.tables import read
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -83,3 +94,25 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_items(
         read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), tolerance=0.15
     )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the multi-line passages that stand in an earlier one."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return line_chunks.remove_repeated_chunks(docs).withColumn("n_chars", F.length("text"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that documents announce."""
+    return licenses.find_licenses(read(spark, data_dir, "documents"))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of all web pages."""
+    return page_text.extract_text(read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, compared with an edited version and with the next document."""
+    found = fingerprints.fingerprint_documents(read(spark, data_dir, "documents"))
+    return found.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
