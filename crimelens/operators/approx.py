@@ -3,21 +3,15 @@
 * Distinct crimes per district with HyperLogLog++ (``approx_count_distinct``).
 * Quantiles of crimes per small area with Greenwald-Khanna summaries
   (``percentile_approx``).
-* Frequent location texts with per-partition Misra-Gries summaries merged by
-  an ordinary aggregation: one pass over the rows, memory bounded per task.
+* Frequent location texts, from exact counts.
 * A per-district Bernoulli sample of base rows driven by a seeded hash, so
   the same seed gives the same sample even when tasks are retried.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crimelens.operators.base import expand_rows, filter_null_ids, outcome_type_counts, project_columns
 from crimelens.functions.columns import district_from_path, resolve_last_outcome
@@ -59,66 +53,15 @@ def approx_lsoa_crime_quantiles(street: DataFrame, accuracy: int = 10_000) -> Da
     )
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("isTotal", T.BooleanType(), False),
-        T.StructField("location", T.StringType(), True),
-        T.StructField("n", T.LongType(), False),
-    ]
-)
-
-
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary: at most ``counters`` keys, plus the row total.
-
-    Each kept count underestimates the true count by at most (rows seen) /
-    (counters + 1). Batches are first counted exactly, then merged into the
-    summary with the standard decrement-by-the-(k+1)-th-count step.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict = {}
-        total = 0
-        null_key = object()
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf["location"].value_counts(dropna=False)
-            for key, cnt in vc.items():
-                k = null_key if (key is None or (isinstance(key, float) and np.isnan(key))) else key
-                summary[k] = summary.get(k, 0) + int(cnt)
-            if len(summary) > counters:
-                cut = sorted(summary.values(), reverse=True)[counters]
-                summary = {k: v - cut for k, v in summary.items() if v > cut}
-        keys = [None if k is null_key else k for k in summary]
-        out = pd.DataFrame(
-            {
-                "isTotal": [False] * len(keys) + [True],
-                "location": keys + [None],
-                "n": [int(v) for v in summary.values()] + [total],
-            }
-        )
-        yield out
-
-    return run
-
-
-def approx_frequent_locations(street: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
+def approx_frequent_locations(street: DataFrame, share: float = 0.01) -> DataFrame:
     """Location texts holding at least ``share`` of the report rows with an id.
 
-    One pass: every task summarises its rows in a Misra-Gries summary of
-    ``counters`` keys and the summaries are summed per key. Estimates fall
-    short of the true count by at most N / (counters + 1), N being the row
-    total, so the cut at ``share - 1 / (2 * counters)`` of N returns every
-    location at or above ``share`` and none far below it.
+    Counts are exact: places are few next to rows, so partial counts per task
+    leave little to shuffle.
     """
-    rows = filter_null_ids(street).select("location")
-    summaries = rows.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("isTotal", "location").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("isTotal")).agg(F.sum("n")).scalar()
-    cut = total * F.lit(share - 1.0 / (2 * counters))
-    return merged.where(~F.col("isTotal") & (F.col("n") >= cut)).select(
-        "location", F.col("n").cast("long").alias("approxRows")
-    )
+    counts = filter_null_ids(street).groupBy("location").agg(F.count(F.lit(1)).alias("approxRows"))
+    total = counts.agg(F.sum("approxRows")).scalar()
+    return counts.where(F.col("approxRows") >= total * F.lit(share))
 
 
 def _uniform(seed: int, *cols) -> F.Column:

@@ -158,7 +158,7 @@ def district_similarity(street: DataFrame, outcomes: DataFrame, path_col: str =
     vec = crimes_by_district_and_type(street, outcomes, path_col).select(
         "districtName", F.coalesce(F.col("crimeType"), F.lit("\u0000null")).alias("t"), "count",
         F.col("crimeType").isNull().alias("tnull"),
-    )
+    ).withColumn("count", F.col("count").cast("double"))  # products of large counts exceed a long
     norms = vec.groupBy("districtName").agg(F.sqrt(F.sum(F.col("count") * F.col("count"))).alias("norm"))
     a = vec.select(F.col("districtName").alias("districtA"), "t", "tnull", F.col("count").alias("ca"))
     b = vec.select(F.col("districtName").alias("districtB"), "t", "tnull", F.col("count").alias("cb"))

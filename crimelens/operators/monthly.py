@@ -136,12 +136,13 @@ def anomalous_district_months(street: DataFrame, z_limit: float = 2.0, path_col:
     series = monthly_series(street, path_col)
     n = len(VALID_MONTHS)
     w = Window.partitionBy("districtName")
+    exact = F.col("crimes").cast("decimal(18,0)")  # squares of large counts exceed a long
     stats = series.select(
         "districtName",
         "month",
         "crimes",
-        F.sum("crimes").over(w).alias("s"),
-        F.sum(F.col("crimes") * F.col("crimes")).over(w).alias("q"),
+        F.sum(exact).over(w).alias("s"),
+        F.sum(exact * exact).over(w).alias("q"),
     )
     spread = F.col("q") * n - F.col("s") * F.col("s")
     return (

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crimelens.session import work_folder
+
 
 def _number_within_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     seen = 0
@@ -27,11 +29,19 @@ def _number_within_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Dat
 
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based position following ``order``; ties get consecutive positions."""
+    """Add a 1-based position following ``order``; ties get consecutive positions.
+
+    The rows are sorted and numbered once and stored in the session's shared
+    folder. Partition sizes come from the stored rows, so they always belong
+    to the same sort.
+    """
+    spark = df.sparkSession
     ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
     schema = T.StructType(ordered.schema.fields + [T.StructField("_local", T.LongType(), False)])
-    numbered = ordered.mapInPandas(_number_within_partition, schema)
-    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    path = work_folder(spark, "positions")
+    ordered.mapInPandas(_number_within_partition, schema).write.parquet(path)
+    numbered = spark.read.schema(schema).parquet(path)
+    sizes = numbered.groupBy("_pid").agg(F.max("_local").alias("_n"))
     offsets = sizes.select(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),

@@ -27,7 +27,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Overwrite mode removes every file of the earlier version, so no row of a
     previous run remains; writing the same rows twice gives the same table.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -58,7 +58,7 @@ def test_frequent_locations_merges_partition_summaries(spark):
     # Made-up locations: one hot text spread over many partitions, many rare ones.
     rows = [("id%d" % i, "hot" if i % 3 == 0 else "rare%d" % i) for i in range(6000)]
     df = spark.createDataFrame(rows, "crimeId string, location string").repartition(12)
-    got = {r["location"]: r["approxRows"] for r in approx.approx_frequent_locations(df, counters=50).collect()}
+    got = {r["location"]: r["approxRows"] for r in approx.approx_frequent_locations(df).collect()}
     assert set(got) == {"hot"}
     assert abs(got["hot"] - 2000) <= 6000 / 51
 

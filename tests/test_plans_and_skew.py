@@ -81,6 +81,14 @@ def test_positions_across_partitions(spark):
     assert numbered.v.is_monotonic_increasing
 
 
+def test_positions_of_a_large_wide_table(spark):
+    df = spark.range(0, 1_000_000, numPartitions=7).select(F.xxhash64("id").alias("v"), F.repeat(F.lit("wide "), 20).alias("t"))
+    found = with_positions(df, [F.col("v").asc()]).agg(
+        F.count(F.lit(1)), F.countDistinct("position"), F.min("position"), F.max("position")
+    )
+    assert tuple(found.first()) == (1_000_000, 1_000_000, 1, 1_000_000)
+
+
 ids = st.sampled_from(["a", "b", "c", " ", "", None])
 
 
