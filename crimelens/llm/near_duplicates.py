@@ -11,9 +11,13 @@ with each one value left out, and all pairs under that distance meet under
 some key. A pair at similarity 0.8 meets nowhere with a probability of 1e-6.
 
 Pairs that meet are confirmed on their full sets. A crowded key does not emit
-all its pairs: its members are compared with the least of them first. Only
-members that are still in different components after that are compared with
-the others, so that no link between components is lost.
+all its pairs. Its members are compared with its head first, the member that
+meets the most others under all its keys, which tends to be the text that the
+others were made from. Members of a key that are still in different components
+after that are filed again, under the rarest shingles of their sets: as many
+that two sets without a common one among them cannot be similar enough. So no
+link between components is lost, and texts that share only what everyone
+shares do not meet again.
 """
 
 from __future__ import annotations
@@ -105,6 +109,46 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column("node")], ["key", "node"])
 
 
+def _spread(words: int):
+    """The shingles of each class, a row for each, with the size of the set."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch):
+                sets, bounds = shingle_sets(rows.column("text"), words)
+                sizes = np.diff(bounds).astype(np.int64)
+                row = np.repeat(np.arange(rows.num_rows), sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("node").take(pa.array(row)), pa.array(sizes[row]), pa.array(sets.view(np.int64))],
+                    ["node", "size", "shingle"],
+                )
+
+    return spread
+
+
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set of ``node, size, shingle`` under its rarest shingles that other sets have too.
+
+    Two sets that overlap by ``percent`` of their union have a common shingle
+    among the first ``100 - percent`` in a hundred of both, in any order that
+    holds for all sets; here it is the number of sets with the shingle.
+    ``rest`` counts the shared shingles from this one on: no more can be common
+    to two sets whose first common shingle it is.
+    """
+    shared = sets.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = (
+        sets.join(shared, "shingle")
+        .groupBy("node", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    )
+    needed = F.ceil(F.col("size") * percent / 100)
+    alone = F.col("size") - F.size("shared")
+    first = F.greatest(F.col("size") - needed + 1 - alone, F.lit(0)).cast("int")
+    return ordered.select(
+        "node", "size", F.size("shared").alias("n_shared"), F.posexplode(F.slice("shared", F.lit(1), first)).alias("at", "one")
+    ).select("node", "size", F.col("one.shingle").alias("shingle"), (F.col("n_shared") - F.col("at")).alias("rest"))
+
+
 def _confirm(words: int, percent: int):
     """Keep the pairs whose full sets are similar enough."""
 
@@ -162,13 +206,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "classes",
     )
     filed = classes.select("node", "signature").mapInArrow(_file, "key long, node binary")
-    heads = stored(
-        filed.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("head")).where("n > 1").drop("n"), "heads"
-    )
-    members = stored(filed.join(heads, "key"), "members")
+    crowds = stored(filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "crowds")
+    members = stored(filed.join(crowds, "key"), "members")
+    meetings = members.groupBy("node").agg(F.sum("n").alias("meetings"))
+    heads = members.join(meetings, "node").groupBy("key").agg(F.max_by("node", F.struct("meetings", "node")).alias("head"))
 
-    met = members.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    met = stored(met, "met")
+    met = members.join(stored(heads, "heads"), "key").where("node != head")
+    met = stored(met.select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct(), "met")
     involved = members.select("node").distinct().join(classes.select("node", "row.*"), "node")
     bodies = stored(
         texts.select("row_id", "row_hash", "text")
@@ -187,21 +231,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = stored(confirmed(met), "links")
     first = connected(links)
 
-    # Members under one key in different components: those outside the key's largest component meet all others.
-    placed = stored(
-        members.join(first, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "placed"
-    )
+    # Keys of two members are done. Members of larger ones in different components may still be linked.
+    placed = members.where("n > 2").join(first, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    placed = stored(placed, "placed")
     mixed = placed.groupBy("key").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed").select("key")
-    placed = stored(placed.join(mixed, "key"), "mixed")
+    open_nodes = stored(placed.join(mixed, "key").select("node", "root").distinct(), "open")
+    sets = bodies.join(open_nodes.select("node"), "node").mapInArrow(_spread(words), "node binary, size long, shingle long")
+    again = stored(_rarest(stored(sets, "sets"), percent).join(open_nodes, "node"), "again")
+
+    # Those outside a shingle's largest component meet all others that are of a size to be similar.
     largest = (
-        placed.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
+        again.groupBy("shingle", "root")
+        .agg(F.count("*").alias("n"), F.min("size").alias("size"))
+        .groupBy("shingle")
+        .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.min("size").alias("least_size"), F.count("*").alias("roots"))
+        .where("roots > 1")
+    )
+    outside = again.join(stored(largest, "largest"), "shingle").where(
+        (F.col("root") != F.col("main")) & ((100 + percent) * F.col("rest") >= percent * (F.col("size") + F.col("least_size")))
     )
-    outside = placed.join(stored(largest, "largest"), "key").where("root != main")
+
+    def end_of_pair(rows: DataFrame, end: str) -> DataFrame:
+        return rows.select("shingle", *(F.col(k).alias(f"{k}_{end}") for k in ("node", "root", "size", "rest")))
+
+    similar_size = (100 + percent) * F.least("rest_x", "rest_y") >= percent * (F.col("size_x") + F.col("size_y"))
     across = (
-        outside.select("key", F.col("node").alias("x"), F.col("root").alias("x_root"))
-        .join(placed.select("key", F.col("node").alias("y"), F.col("root").alias("y_root")), "key")
-        .where("x_root != y_root")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        end_of_pair(outside, "x")
+        .join(end_of_pair(again, "y"), "shingle")
+        .where((F.col("root_x") != F.col("root_y")) & similar_size)
+        .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b"))
         .distinct()
         .join(met, ["a", "b"], "left_anti")
     )
