@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crimelens.operators.base import expand_rows, filter_null_ids, outcome_type_counts, project_columns
-from crimelens.functions.columns import district_from_path, resolve_last_outcome
+from crimelens.operators.base import expand_rows, filter_null_ids, project_columns, weighted_base
 from crimelens.schemas import BASE_COLUMNS, SOURCE_FILE
 
 
@@ -75,33 +74,16 @@ def sample_base_by_district(
 ) -> DataFrame:
     """Bernoulli sample of base rows: each row kept with probability ``fraction``.
 
-    Rows are told apart by the report row they come from (its position in the
-    input files), the outcome text and the copy number, and the keep decision
-    is a seeded hash of those, so repeated rows are decided independently and
-    a rerun or retried task draws the same sample.
+    The keep decision is a seeded hash of the row's own values and its number
+    among identical rows. So identical rows are decided independently, and a
+    seed gives the same sample however the input is split into tasks.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError(f"fraction must lie in [0, 1], got {fraction}")
-    left = (
-        filter_null_ids(street)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .select(
-            "crimeId",
-            district_from_path(path_col).alias("districtName"),
-            "latitude",
-            "longitude",
-            "crimeType",
-            "lastOutcomeCategory",
-            "_rid",
-        )
-    )
-    weighted = left.join(outcome_type_counts(outcomes), "crimeId", "left").select(
-        *BASE_COLUMNS[:5],
-        resolve_last_outcome("outcomeType", "lastOutcomeCategory").alias("lastOutcome"),
-        "_rid",
-        F.coalesce(F.col("n"), F.lit(1)).alias("rows"),
+    distinct = weighted_base(street, outcomes, path_col).groupBy(*BASE_COLUMNS).agg(F.sum("rows").alias("rows"))
+    values = [part for c in BASE_COLUMNS for part in (F.col(c), F.col(c).isNull())]
+    return (
+        expand_rows(distinct, index_col="_copy")
+        .where(_uniform(seed, *values, F.col("_copy")) < F.lit(fraction))
+        .select(*BASE_COLUMNS)
     )
-    expanded = expand_rows(weighted, index_col="_copy")
-    return expanded.where(
-        _uniform(seed, F.col("_rid"), F.col("lastOutcome"), F.col("_copy")) < F.lit(fraction)
-    ).select(*BASE_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crimelens.operators.base import BASE_TABLE_SQL
 from crimelens.operators.kpis import CRIMES_BY_DISTRICT_SQL
-from crimelens.operators.ranking import count_desc_order, top_k, with_positions
+from crimelens.operators.ranking import count_desc_order, with_positions
 from crimelens.schemas import (
     BASE_COLUMNS,
     BASE_SCHEMA,
@@ -56,29 +56,19 @@ def get_different_crimes(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, DIFFERENT_CRIMES_SCHEMA)
 
 
-# Deepest page end served by a distributed top-k; deeper pages number the
-# whole table instead.
-TOP_K_PAGE_LIMIT = 100_000
-
-
 def paged_base_rows(base: DataFrame, page: int, page_size: int) -> DataFrame:
     """One page of the base table in a fixed order of all six columns, with positions.
 
     Rows are ordered by every column ascending, nulls last, text in byte
-    order; identical rows take consecutive positions. Pages ending within
-    ``TOP_K_PAGE_LIMIT`` rows are cut from a distributed top-k (each task
-    keeps only its first rows); deeper pages number the whole table without
-    gathering it in one task.
+    order; identical rows take consecutive positions. The whole table is
+    sorted and numbered by many tasks, so any page can be asked for.
     """
     if page < 1 or page_size < 0:
         raise ValueError(f"page must be >= 1 and pageSize >= 0, got {page}, {page_size}")
     order = [F.col(c).asc_nulls_last() for c in BASE_COLUMNS]
     first = (page - 1) * page_size + 1
     last = page * page_size
-    if last <= TOP_K_PAGE_LIMIT:
-        numbered = top_k(base, order, last)
-    else:
-        numbered = with_positions(base, order)
+    numbered = with_positions(base, order)
     return numbered.where(F.col("position").between(first, last)).select(
         F.col("position").cast("long").alias("position"), *BASE_COLUMNS
     )

@@ -9,7 +9,9 @@ micro-batch the job
 2. rebuilds the base rows of the crime ids present in the batch from all
    input stored so far, keeps every other row of the previous base version,
    and writes the result as the base version of this batch,
-3. recomputes the three KPI tables from that base version.
+3. replaces the four published tables, the base table among them, from that
+   version. They lie where the batch publish job stores them, so the same
+   readers serve both.
 
 Progress is recorded in the streaming checkpoint: after a stop, the job
 resumes with the first file not yet committed, and a batch that was running
@@ -27,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crimelens.functions.columns import has_id
 from crimelens.operators.base import build_base_table
+from crimelens.plans.publish import PublishedPaths
 from crimelens.schemas import (
     BASE_SCHEMA,
     OUTCOME_COLUMNS,
@@ -54,23 +57,15 @@ class IngestFolders:
         return self._p("input/outcomes")
 
     @property
-    def base_versions(self) -> str:
-        return self._p("base")
+    def versions(self) -> str:
+        return self._p("versions")
 
-    def base(self, batch_id: int) -> str:
-        return f"{self.base_versions}/batch={batch_id:012d}"
+    def version(self, batch_id: int) -> str:
+        return f"{self.versions}/batch={batch_id:012d}"
 
     @property
-    def different_crimes(self) -> str:
-        return self._p("different_crimes")
-
-    @property
-    def crimes_by_district(self) -> str:
-        return self._p("crimes_by_district")
-
-    @property
-    def crimes_by_crime_type(self) -> str:
-        return self._p("crimes_by_crime_type")
+    def published(self) -> PublishedPaths:
+        return PublishedPaths.under(self.root)
 
 
 def _tagged(street: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -83,7 +78,7 @@ def _previous_base(spark: SparkSession, folders: IngestFolders, batch_id: int) -
     """Path of the newest base version written by an earlier batch, if any."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folders.base_versions)
+    root = jvm.org.apache.hadoop.fs.Path(folders.versions)
     fs = root.getFileSystem(conf)
     if not fs.exists(root):
         return None
@@ -95,7 +90,7 @@ def _previous_base(spark: SparkSession, folders: IngestFolders, batch_id: int) -
             n = int(name[len("batch="):])
             if n < batch_id:
                 ids.append(n)
-    return folders.base(max(ids)) if ids else None
+    return folders.version(max(ids)) if ids else None
 
 
 def _store_batch(rows: DataFrame, batch_id: int, path: str) -> None:
@@ -143,13 +138,14 @@ def publish_batch(spark: SparkSession, folders: IngestFolders, batch: DataFrame,
         merged = rebuilt
     else:
         merged = read_table(spark, previous, BASE_SCHEMA).join(touched, "crimeId", "left_anti").unionByName(rebuilt)
-    target = folders.base(batch_id)
+    target = folders.version(batch_id)
     write_table(merged, target)
 
-    base = read_table(spark, target, BASE_SCHEMA)
-    write_table(base.groupBy("districtName").agg(F.count(F.lit(1)).alias("count")), folders.crimes_by_district)
-    write_table(base.groupBy("crimeType").agg(F.count(F.lit(1)).alias("count")), folders.crimes_by_crime_type)
-    write_table(base.select("crimeType").distinct(), folders.different_crimes)
+    base, published = read_table(spark, target, BASE_SCHEMA), folders.published
+    write_table(base, published.base)
+    write_table(base.groupBy("districtName").agg(F.count(F.lit(1)).alias("count")), published.crimes_by_district)
+    write_table(base.groupBy("crimeType").agg(F.count(F.lit(1)).alias("count")), published.crimes_by_crime_type)
+    write_table(base.select("crimeType").distinct(), published.different_crimes)
 
 
 def ingest_new_month_files(

@@ -37,7 +37,7 @@ OUTCOME_HORIZON = "470 days"
 
 def with_event_time(rows: DataFrame, path_col: str = SOURCE_FILE) -> DataFrame:
     """Add ``eventTime``: the first day of the row's file month."""
-    return rows.withColumn("eventTime", F.to_timestamp(F.concat(file_month(path_col), F.lit("-01")), "yyyy-MM-dd"))
+    return rows.withColumn("eventTime", F.try_to_timestamp(F.concat(file_month(path_col), F.lit("-01")), F.lit("yyyy-MM-dd")))
 
 
 # Keyed tables written batch by batch
@@ -104,15 +104,16 @@ def stream_monthly_type_counts(
 
     A row whose month is more than ``max_lateness_months`` before its file
     month is late: it goes to the side table at ``late_path`` instead of the
-    counts. The watermark (three months behind the newest file month) only
-    lets Spark drop the state of months that can no longer change.
+    counts. Whether a row is late depends on its own file alone, so files may
+    land in any order and the counts need no watermark: their state is one row
+    per month and type.
     """
-    rows = with_event_time(_valid_street(street)).withColumn(
+    rows = _valid_street(street).withColumn(
         "lateBy", month_number(file_month(SOURCE_FILE)) - month_number("month")
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        late = batch.where(F.col("lateBy") > max_lateness_months).drop("eventTime", "lateBy", "monthTime")
+        late = batch.where(F.col("lateBy") > max_lateness_months).drop("lateBy")
         late.withColumn("batchId", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batchId").parquet(late_path)
@@ -120,11 +121,8 @@ def stream_monthly_type_counts(
     side = _start(rows, checkpoint + "/late", "append", sink, available_now=available_now)
     counts = (
         rows.where(F.col("lateBy") <= max_lateness_months)
-        .withColumn("monthTime", F.to_timestamp(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd"))
-        .withWatermark("monthTime", "93 days")
-        .groupBy("monthTime", "month", "crimeType")
+        .groupBy("month", "crimeType")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .drop("monthTime")
     )
     main = _start(counts, checkpoint + "/counts", "update", _keyed_sink(path), available_now=available_now)
     return _Pair(main, side)

@@ -76,6 +76,15 @@ def test_sample_is_seeded_and_sized(spark, data_dir):
         assert abs(per.get(name, 0) - mean) <= 4 * math.sqrt(mean * 0.95) + 1, name
 
 
+def test_sample_does_not_depend_on_how_the_input_is_split(spark, data_dir):
+    street, outcomes = tables.street_reports(spark, data_dir), tables.crime_outcomes(spark, data_dir)
+    samples = [
+        sorted(map(tuple, approx.sample_base_by_district(rows, outcomes, fraction=0.2, seed=3).collect()), key=repr)
+        for rows in (street, street.repartition(7))
+    ]
+    assert samples[0] and samples[0] == samples[1]
+
+
 def test_forecast_beats_last_month(spark, data_dir):
     street = tables.street_reports(spark, data_dir)
     series = monthly.monthly_series(street).toPandas()

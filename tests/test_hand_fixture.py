@@ -203,8 +203,7 @@ def test_store_by_district_keeps_empty_name(spark, inputs):
     assert sorted(r["crimeId"] for r in kent) == ["k1", "k2"]
 
 
-def test_deep_pages_number_the_whole_table(inputs, monkeypatch):
-    monkeypatch.setattr(reports, "TOP_K_PAGE_LIMIT", 0)
+def test_deep_pages_number_the_whole_table(inputs):
     page = reports.paged_base_rows(base.build_base_table(*inputs), page=2, page_size=3)
     got = [(r["position"], r["crimeId"], r["lastOutcome"]) for r in page.orderBy("position").collect()]
     assert got == [(4, "a3", "Cautioned"), (5, "c1", "Warned"), (6, "c1", "Warned")]

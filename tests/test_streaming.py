@@ -115,7 +115,19 @@ def test_monthly_counts_divert_late_rows(spark, folders):
     assert [r["crimeId"] for r in spark.read.parquet(late).collect()] == ["c"]
 
 
+def test_monthly_counts_take_old_files_that_land_last(spark, folders):
+    street = Incoming(spark, STREET_TABLE_SCHEMA)
+    out, late, checkpoint = folders("monthly"), folders("late"), folders("checkpoint")
+    for k, month in enumerate(["2018-08", "2019-04", "2019-06", "2018-08"]):
+        street.land([_street(f"r{k}", month, "kent")], f"m{k}")
+        jobs.stream_monthly_type_counts(street.stream(), out, late, checkpoint).awaitTermination()
+    got = {r["month"]: r["rows"] for r in jobs.read_keyed_table(spark, out, ["month", "crimeType"]).collect()}
+    assert got == {"2018-08": 2, "2019-04": 1, "2019-06": 1}
+
+
 def test_continuous_publish_resumes_after_a_stop(spark, folders):
+    from crimelens.plans import reports
+    from crimelens.plans.publish import PublishedPaths
     from crimelens.schemas import CRIMES_BY_DISTRICT_SCHEMA
     from crimelens.sources.stored_tables import read_table
     from crimelens.streaming import ingest
@@ -135,5 +147,10 @@ def test_continuous_publish_resumes_after_a_stop(spark, folders):
     street.land([_street("c", "2018-08", "kent"), _street("b", "2018-07", "isle-of-x", file_month="2018-08")], "m2")
     outcomes.land([_outcome("a", "2018-08", "Charged"), _outcome("b", "2018-08", "Warned")], "m2")
     run()
-    got = {r["districtName"]: r["count"] for r in read_table(spark, published.crimes_by_district, CRIMES_BY_DISTRICT_SCHEMA).collect()}
+    got = {r["districtName"]: r["count"] for r in read_table(spark, published.published.crimes_by_district, CRIMES_BY_DISTRICT_SCHEMA).collect()}
     assert got == {"kent": 3, "isle of x": 2}
+    # The published folder holds one version of the base table.
+    rows = reports.get_data(spark, PublishedPaths.under(published.root).base, 100).collect()
+    assert Counter((r["crimeId"], r["lastOutcome"]) for r in rows) == Counter(
+        {("a", "Fined"): 1, ("a", "Charged"): 1, ("b", "Warned"): 2, ("c", "Open"): 1}
+    )
