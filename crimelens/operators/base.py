@@ -18,9 +18,9 @@ one row per (report row, outcome text) with a row count ``rows``. KPIs sum
 ``rows`` and never materialise the fan-out.
 
 Where the actual rows are needed (the stored base table), ``expand_rows``
-unrolls the weights. Rows of small weight unroll in place; rows whose weight
-exceeds ``EXPAND_CHUNK`` are cut into chunks that are hash-spread over the
-cluster before unrolling, so a hot id never lands in a single task.
+unrolls the weights. Weights are cut into chunks of ``EXPAND_CHUNK`` rows, which
+are dealt out over the cluster before unrolling, so a hot id never lands in a
+single task.
 """
 
 from __future__ import annotations
@@ -114,58 +114,39 @@ def weighted_base(street: DataFrame, outcomes: DataFrame, path_col: str = SOURCE
     )
 
 
-def report_weights(street: DataFrame, outcomes: DataFrame, path_col: str = SOURCE_FILE) -> DataFrame:
-    """Projected report rows, each with ``rows`` = max(outcomes of its id, 1).
+def report_weights(street: DataFrame, outcomes: DataFrame, keys: list[str], path_col: str = SOURCE_FILE) -> DataFrame:
+    """Base rows per crime id and ``keys``, columns of the projected reports, as ``rows``.
 
-    Enough for every count that does not look at the outcome text; the right
-    side of the join holds one row per crime id.
+    Enough for every count that does not look at the outcome text. Both sides
+    are counted before the join, so an id with many reports or outcomes brings
+    only a few rows to it.
     """
-    left = project_columns(street, path_col)
-    return left.join(outcome_totals(outcomes), "crimeId", "left").select(
-        *PROJECTED_COLUMNS, F.coalesce(F.col("n"), F.lit(1)).cast("long").alias("rows")
+    reports = project_columns(street, path_col).groupBy("crimeId", *keys).agg(F.count(F.lit(1)).alias("reports"))
+    return reports.join(outcome_totals(outcomes), "crimeId", "left").select(
+        "crimeId", *keys, (F.col("reports") * F.coalesce(F.col("n"), F.lit(1))).alias("rows")
     )
 
 
-def _spread_partitions(df: DataFrame) -> int:
-    """Task count for unrolling heavy rows: the session's shuffle partition count.
-
-    Given explicitly, so adaptive execution does not coalesce the (tiny)
-    chunk rows back into one task before they are unrolled.
-    """
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def expand_rows(
     df: DataFrame, weight: str = "rows", chunk: int = EXPAND_CHUNK, index_col: str | None = None
 ) -> DataFrame:
     """Unroll a run-length DataFrame: each row appears ``weight`` times.
 
-    Light rows unroll where they are. Heavy rows are first cut into chunks of
-    at most ``chunk`` copies, and the chunks are hash-partitioned on the first
-    column and the chunk number over a fixed number of tasks, so one hot key
-    is unrolled by many tasks.
-    With ``index_col`` each copy also gets its number 0..weight-1.
+    Every row is cut into chunks of at most ``chunk`` copies, and the chunks
+    are dealt out over the session's shuffle partitions before they are
+    unrolled, so many tasks share the rows of a hot key. With ``index_col``
+    each copy also gets its number 0..weight-1.
     """
     cols = [c for c in df.columns if c != weight]
-    w = F.col(weight)
-    light = df.where(w <= chunk).select(
-        *cols, F.posexplode(F.array_repeat(F.lit(0), w.cast("int"))).alias("_copy", "_z")
-    )
-    heavy = (
-        df.where(w > chunk)
-        .select(*cols, w.alias("_w"), F.explode(F.sequence(F.lit(0), F.floor((w - 1) / chunk))).alias("_part"))
-        .repartition(_spread_partitions(df), F.col(cols[0]), F.col("_part"))
-        .select(
-            *cols,
-            "_part",
-            F.posexplode(
-                F.array_repeat(F.lit(0), F.least(F.lit(chunk), F.col("_w") - F.col("_part") * chunk).cast("int"))
-            ).alias("_pos", "_z"),
-        )
-        .withColumn("_copy", F.col("_part") * chunk + F.col("_pos"))
+    # Given explicitly, so that adaptive execution does not merge the few chunk rows into one task.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = F.col(weight).cast("long") - 1
+    chunks = df.where(last >= 0).select(
+        *cols, last.alias("_last"), F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(chunk).cast("long"))).alias("_first")
     )
-    keep = cols + ([F.col("_copy").cast("long").alias(index_col)] if index_col else [])
-    return light.select(*keep).unionByName(heavy.select(*keep))
+    copies = F.explode(F.sequence("_first", F.least(F.col("_first") + chunk - 1, F.col("_last"))))
+    unrolled = chunks.repartition(tasks).select(*cols, copies.alias(index_col or "_copy"))
+    return unrolled if index_col else unrolled.drop("_copy")
 
 
 def left_join_outcomes(street: DataFrame, outcomes: DataFrame, path_col: str = SOURCE_FILE) -> DataFrame:

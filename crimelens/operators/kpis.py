@@ -28,7 +28,7 @@ def different_crimes(street: DataFrame) -> DataFrame:
 def crimes_by_district(street: DataFrame, outcomes: DataFrame, path_col: str = SOURCE_FILE) -> DataFrame:
     """Base rows per district, all months together."""
     return (
-        report_weights(street, outcomes, path_col)
+        report_weights(street, outcomes, ["districtName"], path_col)
         .groupBy("districtName")
         .agg(F.sum("rows").cast("long").alias("count"))
     )
@@ -37,7 +37,7 @@ def crimes_by_district(street: DataFrame, outcomes: DataFrame, path_col: str = S
 def crimes_by_crime_type(street: DataFrame, outcomes: DataFrame, path_col: str = SOURCE_FILE) -> DataFrame:
     """Base rows per crime type; null is a group."""
     return (
-        report_weights(street, outcomes, path_col)
+        report_weights(street, outcomes, ["crimeType"], path_col)
         .groupBy("crimeType")
         .agg(F.sum("rows").cast("long").alias("count"))
     )
@@ -46,7 +46,7 @@ def crimes_by_crime_type(street: DataFrame, outcomes: DataFrame, path_col: str =
 def crimes_by_district_and_type(street: DataFrame, outcomes: DataFrame, path_col: str = SOURCE_FILE) -> DataFrame:
     """Base rows per (district, crime type)."""
     return (
-        report_weights(street, outcomes, path_col)
+        report_weights(street, outcomes, ["districtName", "crimeType"], path_col)
         .groupBy("districtName", "crimeType")
         .agg(F.sum("rows").cast("long").alias("count"))
     )
@@ -60,10 +60,10 @@ def sort_by_count_desc(counts: DataFrame, key: str) -> DataFrame:
 def distinct_crimes_by_district(street: DataFrame, outcomes: DataFrame, path_col: str = SOURCE_FILE) -> DataFrame:
     """Distinct crime ids next to the fanned-out base row count, per district."""
     return (
-        report_weights(street, outcomes, path_col)
+        report_weights(street, outcomes, ["districtName"], path_col)
         .groupBy("districtName")
         .agg(
-            F.countDistinct("crimeId").alias("crimes"),
+            F.count(F.lit(1)).alias("crimes"),
             F.sum("rows").cast("long").alias("baseRows"),
         )
     )

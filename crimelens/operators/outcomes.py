@@ -1,8 +1,9 @@
 """Jobs relating reports to outcome records: matches, orphans, lags and fan-out.
 
-Existence checks use semi and anti joins against the *distinct* ids of the
-other table. Partial aggregation collapses repeated ids before the shuffle,
-so an id that holds a large share of one table costs one row per task.
+Existence checks use semi and anti joins against the ids of the other table.
+These are reduced to one row per id and month first, so an id that holds a
+large share of a table costs few rows. Grouping them by the id alone would keep
+Spark from splitting a join partition that a hot id has made large.
 """
 
 from __future__ import annotations
@@ -22,14 +23,19 @@ def _ids(df: DataFrame) -> DataFrame:
     return filter_null_ids(df).select("crimeId").distinct()
 
 
+def _known_ids(df: DataFrame) -> DataFrame:
+    """The ids of a table for semi and anti joins; an id comes once for each of its months."""
+    return filter_null_ids(df).select("crimeId", "month").distinct().select("crimeId")
+
+
 def reports_without_outcomes(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Street rows with an id that no outcome row carries; all columns, repeats kept."""
-    return filter_null_ids(street).join(_ids(outcomes), "crimeId", "left_anti")
+    return filter_null_ids(street).join(_known_ids(outcomes), "crimeId", "left_anti")
 
 
 def orphan_outcomes(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Outcome rows with an id that no street row carries: the rows the base table loses."""
-    return filter_null_ids(outcomes).join(_ids(street), "crimeId", "left_anti")
+    return filter_null_ids(outcomes).join(_known_ids(street), "crimeId", "left_anti")
 
 
 def crime_fanout_profile(street: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -73,7 +79,7 @@ def latest_outcome_per_crime(street: DataFrame, outcomes: DataFrame) -> DataFram
     considered = (
         filter_null_ids(outcomes)
         .where(is_valid_month("month"))
-        .join(_ids(street), "crimeId", "left_semi")
+        .join(_known_ids(street), "crimeId", "left_semi")
     )
     return latest_outcome_state(considered)
 

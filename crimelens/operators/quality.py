@@ -61,15 +61,17 @@ def validate_outcome_rows(outcomes: DataFrame, street: DataFrame) -> DataFrame:
     """Every outcome row with the rules it fails and whether it is accepted.
 
     The street side is reduced to one row per id (its earliest valid month)
-    before the join, so the join never multiplies outcome rows.
+    before the join, so the join never multiplies outcome rows. Outcomes
+    without an id match nothing; the second join key spreads them over all tasks.
     """
     first_month = (
         filter_null_ids(street)
         .groupBy("crimeId")
         .agg(F.min(F.when(is_valid_month("month"), F.col("month"))).alias("_first"))
-        .withColumn("_known", F.lit(True))
+        .select("crimeId", "_first", F.lit(True).alias("_known"), F.lit(0).alias("_spread"))
     )
-    joined = outcomes.join(first_month, "crimeId", "left")
+    spread = F.when(has_id("crimeId"), F.lit(0)).otherwise(F.hash("sourceFile", "month", "location", "outcomeType", "longitude"))
+    joined = outcomes.withColumn("_spread", spread).join(first_month, ["crimeId", "_spread"], "left")
     valid = is_valid_month("month") & F.col("month").isNotNull()
     reasons = _reasons(
         [

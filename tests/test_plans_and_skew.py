@@ -59,13 +59,49 @@ def test_hot_id_is_unrolled_by_many_tasks(spark):
     table = base.build_base_table(street, outcomes)
     per_task = table.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert sum(r["count"] for r in per_task) == 50_001
-    # Five chunks of 10,000 copies are hash-spread: no single task unrolls the hot id.
+    # Chunks of 10,000 copies are dealt out: no single task unrolls the hot id.
     assert len(per_task) >= 3
     assert max(r["count"] for r in per_task) <= 2 * base.EXPAND_CHUNK
     counts = Counter((r["crimeId"], r["lastOutcome"]) for r in table.collect())
     assert counts == Counter({("hot", "Fined"): 50_000, ("cold", "kent"): 0}) + Counter({("cold", "Open"): 1})
 
 
+def test_many_reports_of_one_hot_id_are_unrolled_by_many_tasks(spark):
+    # 40 made-up reports of one crime id with 25,000 outcomes.
+    street = _street_rows(spark, [("hot", "kent", 51.0, 0.5, "Drugs", "Open")] * 40)
+    table = base.build_base_table(street, _outcome_rows(spark, [("hot", "Fined")] * 25_000))
+    per_task = [r["count"] for r in table.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert sum(per_task) == 1_000_000
+    assert max(per_task) <= 250_000
+    plan = _plan(table)
+    assert "Union" not in plan and plan.count("FileScan") <= 2
+
+
+def test_a_hot_id_brings_few_rows_to_the_count_join(spark):
+    street = _street_rows(spark, [("hot", "kent", 51.0, 0.5, t, "Open") for t in ["Drugs", "Arson"] * 500])
+    outcomes = _outcome_rows(spark, [("hot", "Fined")] * 3)
+    rows = base.report_weights(street, outcomes, ["crimeType"]).collect()
+    assert {(r["crimeType"], r["rows"]) for r in rows} == {("Drugs", 1500), ("Arson", 1500)} and len(rows) == 2
+
+
+def test_outcomes_without_an_id_are_checked_by_many_tasks(spark):
+    from crimelens.operators import quality
+
+    street = _street_rows(spark, [("a", "kent", 51.0, 0.5, "Drugs", "Open")])
+    rows = _outcome_rows(spark, [(None, f"made-up outcome {i}") for i in range(4000)] + [("a", "Fined"), ("", "Fined")])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        checked = quality.validate_outcome_rows(rows, street)
+        per_task = [r["count"] for r in checked.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+        reasons = Counter(tuple(r["reasons"]) for r in checked.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(per_task) == 4002 and max(per_task) < 2000
+    assert reasons == {("missing_id",): 4001, (): 1}
+
+
 def test_expand_rows_indexes_copies(spark):
     df = spark.createDataFrame([("a", 3), ("b", 25_001), ("c", 0)], "k string, rows long")
     out = base.expand_rows(df, chunk=10_000, index_col="i")
