@@ -4,10 +4,10 @@ Notices are sets of three-word shingles. A text is covered with windows of
 ``WINDOW`` shingles, one every ``STEP``, so that some window holds ``WINDOW -
 STEP + 1`` neighbouring shingles of any notice in it, or all of a shorter one.
 Windows and notices share a MinHash value with a probability of their
-similarity, at least 3/8 for three shingles. Each of ``BANDS`` bands is one
-value, so a notice is retrieved with a probability of 1 - (5/8)**BANDS, 99.9 %
-here, and mostly more. A match is confirmed if the text around the window
-holds enough of the notice's shingles.
+similarity, at least 2/8 for two shingles. Each of ``BANDS`` bands is one
+value under a hash of its own, so a notice is retrieved with a probability of
+1 - (6/8)**BANDS, 99.9 % here, and mostly more. A match is confirmed if the
+text around the window holds enough of the notice's shingles.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crimelens.llm.tables import once
 
-WORDS, WINDOW, STEP, BANDS = 3, 8, 4, 15
+WORDS, WINDOW, STEP, BANDS = 3, 8, 4, 24
 
 # Licences by SPDX identifier, with the sentences that announce them.
 NOTICES = [
@@ -51,15 +51,17 @@ def _join(words: Column) -> Column:
     return F.transform(places, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WORDS)]))
 
 
-def _least(shingles: Column, seed: Column) -> Column:
-    return F.array_min(F.transform(shingles, lambda s: s.bitwiseXOR(seed)))
+def _hashed(shingles: Column) -> Column:
+    """The shingles as each band hashes them; a window's MinHash values are the least of each."""
 
+    def in_band(band: int) -> Column:
+        return F.transform(shingles, lambda s: F.xxhash64(F.lit(band), s))
 
-def _band_values(shingles: Column) -> Column:
-    """The MinHash value of some shingles in each band; the lowest bits tell the band."""
-    seeds = [F.lit(0x5851F42D4C957F2D * (2 * b + 1) % 2**63) for b in range(BANDS)]
-    least = [_least(shingles, seed) for seed in seeds]
-    return F.array(*[F.xxhash64(F.lit(b), x) for b, x in enumerate(least)])
+    return F.array(*[in_band(b) for b in range(BANDS)])
+
+
+def _band_values(hashed: Column, at: Column, size: int) -> Column:
+    return F.array(*[F.array_min(F.slice(F.get(hashed, F.lit(b)), at, size)) for b in range(BANDS)])
 
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = 0.9) -> DataFrame:
@@ -74,7 +76,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, con
     known = (
         spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(notices)], "notice int, license string, text string")
         .withColumn("body", _join(_words(F.col("text"))))
-        .withColumn("keys", _band_values(F.slice("body", 1, WINDOW - STEP + 1)))
+        .withColumn("keys", _band_values(_hashed(F.col("body")), F.lit(1), WINDOW - STEP + 1))
     )
     listed = known.select("notice", "license", "body", "keys").collect()
     keys = sorted({k for r in listed for k in r["keys"]})
@@ -84,13 +86,14 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, con
 
     words = docs.select("doc_id", once(_words(F.col("text"))).alias("words"))
     texts = words.select("doc_id", once(_join(F.col("words"))).alias("shingles")).where("size(shingles) > 0")
+    texts = texts.withColumn("hashed", once(_hashed(F.col("shingles"))))
     starts = F.sequence(F.lit(1), F.size("shingles"), F.lit(STEP))
     hits = F.filter(
         F.transform(
             starts,
             lambda at: F.struct(
                 at.alias("at"),
-                F.filter(_band_values(F.slice("shingles", at, WINDOW)), lambda k: k.isin(keys)).alias("keys"),
+                F.filter(_band_values(F.col("hashed"), at, WINDOW), lambda k: k.isin(keys)).alias("keys"),
             ),
         ),
         lambda window: F.size(window["keys"]) > 0,
