@@ -19,22 +19,71 @@ from crimelens.llm.tables import once
 
 WORDS, WINDOW, STEP, BANDS = 3, 8, 4, 24
 
-# Licences by SPDX identifier, with the sentences that announce them.
+# Licences by SPDX identifier, with the sentences, standard headers, tags and titles that announce them.
+# Each is short enough that another licence or version lacks more of its shingles than a match may.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "Licensed under the MIT License"),
+    ("MIT", "The MIT License (MIT)"),
+    ("MIT", "MIT License Copyright (c)"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MIT", "SPDX-License-Identifier: MIT"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0", "the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-3.0", "the GNU General Public License as published by the Free Software Foundation, version 3 of the License"),
+    ("GPL-3.0", "the GNU General Public License version 3 as published by the Free Software Foundation"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "the GNU General Public License as published by the Free Software Foundation, either version 2 of the License"),
+    ("GPL-2.0", "the GNU General Public License as published by the Free Software Foundation, version 2 of the License"),
+    ("GPL-2.0", "the GNU General Public License version 2 as published by the Free Software Foundation"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0"),
     ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", "the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-3.0", "the GNU Lesser General Public License as published by the Free Software Foundation, version 3 of the License"),
+    ("LGPL-3.0", "the GNU Lesser General Public License version 3 as published by the Free Software Foundation"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-3.0", "SPDX-License-Identifier: LGPL-3.0"),
+    ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-2.1", "the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License"),
+    ("LGPL-2.1", "the GNU Lesser General Public License as published by the Free Software Foundation, version 2.1 of the License"),
+    ("LGPL-2.1", "the GNU Lesser General Public License version 2.1 as published by the Free Software Foundation"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-2.1", "SPDX-License-Identifier: LGPL-2.1"),
     ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", "the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("AGPL-3.0", "the GNU Affero General Public License as published by the Free Software Foundation, version 3 of the License"),
+    ("AGPL-3.0", "the GNU Affero General Public License version 3 as published by the Free Software Foundation"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("AGPL-3.0", "SPDX-License-Identifier: AGPL-3.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "SPDX-License-Identifier: MPL-2.0"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD", "BSD 3-Clause License"),
+    ("BSD", "BSD 2-Clause License"),
+    ("BSD", "governed by a BSD-style license"),
+    ("BSD", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("BSD", "SPDX-License-Identifier: BSD-2-Clause"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("ISC", "ISC License Copyright (c)"),
+    ("ISC", "SPDX-License-Identifier: ISC"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Unlicense", "SPDX-License-Identifier: Unlicense"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
+    ("CC-BY-4.0", "SPDX-License-Identifier: CC-BY-4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("CC-BY-SA-4.0", "SPDX-License-Identifier: CC-BY-SA-4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    ("CC-BY-NC-4.0", "SPDX-License-Identifier: CC-BY-NC-4.0"),
 ]
 
 
@@ -86,6 +135,9 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, con
 
     words = docs.select("doc_id", once(_words(F.col("text"))).alias("words"))
     texts = words.select("doc_id", once(_join(F.col("words"))).alias("shingles")).where("size(shingles) > 0")
+    # A text without any of the shingles that the notices' keys come from cannot share a key.
+    first = sorted({s for r in listed for s in r["body"][: WINDOW - STEP + 1]})
+    texts = texts.where(F.exists("shingles", lambda s: s.isin(first)))
     texts = texts.withColumn("hashed", once(_hashed(F.col("shingles"))))
     starts = F.sequence(F.lit(1), F.size("shingles"), F.lit(STEP))
     hits = F.filter(
