@@ -3,15 +3,14 @@
 A closed syncmer is a string of ``SIZE`` characters whose least inner string of
 ``INNER`` characters stands at its start or end. Whether it is one depends on
 nothing around it, so an edit changes only the anchors it touches. A
-fingerprint holds the hashes of up to ``KEPT`` anchors, those of least hash, in
-text order. Two fingerprints are as alike as the anchors they share in the same
-order are many.
+fingerprint holds the hashes of all anchors in text order. Two fingerprints are
+as alike as the anchors they share in the same order are many.
 """
 
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
+from base64 import b64encode
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from crimelens.llm.arrays import mix, moving_minimum, slices
 from crimelens.llm.tables import row_keys
 
-SIZE, INNER, KEPT = 12, 4, 64
+SIZE, INNER = 12, 4
 
 
 def _strings(codes: np.ndarray, size: int) -> np.ndarray:
@@ -47,34 +46,37 @@ def anchors(texts: list[str]) -> list[np.ndarray]:
     high = np.maximum(low, np.searchsorted(places, edges[1:] - SIZE, side="right"))
     found = []
     for text, a, b in zip(texts, low, high, strict=True):
-        own, first = np.unique(hashes[a:b], return_index=True)
+        own = hashes[a:b]
         if not len(own) and text:
-            own, first = np.frombuffer(hashlib.sha256(text.encode("utf-8", "replace")).digest()[:4], "<u4"), np.zeros(1, int)
-        found.append(own[:KEPT][np.argsort(first[:KEPT])])
+            own = np.frombuffer(hashlib.sha256(text.encode("utf-8", "replace")).digest()[:4], "<u4")
+        found.append(own)
     return found
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Twice the anchors shared in one order, over all; 1 for two without anchors.
-
-    A full fingerprint lacks anchors of higher hash, so only those up to the
-    lower of two such limits are compared.
-    """
-    limit = min([int(x.max()) for x in (a, b) if len(x) == KEPT], default=2**32)
-    a, b = a[a <= limit], b[b <= limit]
-    if not len(a) + len(b):
+    """Twice the anchors of the longest common subsequence, over all; 1 for two without anchors."""
+    total = len(a) + len(b)
+    if not total:
         return 1.0
-    place = {h: i for i, h in enumerate(b.tolist())}
-    ends: list[int] = []
+    least = min(len(a), len(b))
+    differs = np.flatnonzero(a[:least] != b[:least])
+    start = int(differs[0]) if len(differs) else least
+    a, b = a[start:], b[start:]
+    a, b = a[np.isin(a, b)], b[np.isin(b, a)]
+    places: dict[int, int] = {}
+    for i, h in enumerate(b.tolist()):
+        places[h] = places.get(h, 0) | 1 << i
+    # A row of the table of common subsequences, kept as bits: a zero where the length rises.
+    full = (1 << len(b)) - 1
+    row = full
     for h in a.tolist():
-        if (at := place.get(h)) is not None:
-            i = bisect_left(ends, at)
-            ends[i : i + 1] = [at]
-    return 2 * len(ends) / (len(a) + len(b))
+        met = row & places[h]
+        row = (row + met | row - met) & full
+    return 2 * (start + len(b) - row.bit_count()) / total
 
 
 def _text(found: np.ndarray) -> str:
-    return found.astype(">u4").tobytes().hex()
+    return b64encode(found.astype(">u4").tobytes()).decode()
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
