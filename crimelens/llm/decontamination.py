@@ -137,11 +137,13 @@ class Matcher:
                 low = np.searchsorted(keys, found[likely])
                 high = np.searchsorted(keys, found[likely], side="right")
                 for i, a, b in zip(likely[high > low], low[high > low], high[high > low], strict=True):
-                    hits.update((int(starts[i] - shift[j]), int(member[j])) for j in range(a, b))
+                    # The item's first words may be missing where the text begins.
+                    own = int(row[starts[i]])
+                    begin = int(words.bounds[own])
+                    hits.update((own, max(begin, int(starts[i] - shift[j])), int(member[j])) for j in range(a, b))
         best: dict[tuple[int, int], int] = {}
         raw = data.tobytes()
-        for begin, member in sorted(hits):
-            own = int(row[max(begin, 0)]) if begin >= 0 else 0
+        for own, begin, member in sorted(hits):
             identity, item = self.items[member]
             spare = 2 + int(self.sizes[member]) // 5
             first = max(begin - spare, int(words.bounds[own]))
