@@ -1,10 +1,10 @@
 """Extracting the main text of web pages by the layout that a host's pages share.
 
-Each page's containers are scored by the readable text they hold, and the page
-votes for the innermost one that still holds most of it, named by its path of
-tags and classes without the parts that vary. Votes are counted per host. Every
-page is then read again at its host's winning path; a page without that path is
-read at its own best container.
+Menus, adverts and the like are left out first. Each page votes for the
+innermost container that holds all remaining text that is not mostly links,
+named by its path of tags and classes without the parts that vary. Votes are
+counted per host. Every page is then read again at its host's winning path; a
+page with such text elsewhere is read at its own best container.
 """
 
 from __future__ import annotations
@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from crimelens.llm.tables import stored
 
-# A container must hold this share of a page's readable text to stand for it.
-MAIN_SHARE = 0.8
-
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements whose content is code or an embedded object and ends only with their own end tag.
@@ -112,7 +109,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
 
 
 def best_container(blocks: list[tuple[tuple[str, ...], str, bool]]) -> tuple[str, ...]:
-    """The innermost path, a text's own element aside, that holds most of the readable text."""
+    """The innermost path, a text's own element aside, that holds all readable text but links."""
     held: Counter[tuple[str, ...]] = Counter()
     total = 0
     for path, text, links in blocks:
@@ -120,14 +117,18 @@ def best_container(blocks: list[tuple[tuple[str, ...], str, bool]]) -> tuple[str
             total += len(text)
             for depth in range(len(path)):
                 held[path[:depth]] += len(text)
-    most = [path for path, size in held.items() if size >= MAIN_SHARE * total]
+    most = [path for path, size in held.items() if size == total]
     return max(most, key=len, default=())
 
 
 def main_text(page: str, path: tuple[str, ...] | None) -> str:
-    """A page's text at ``path``, or at its own best container if it has no text there."""
+    """A page's text at ``path``, or at its own best container if that path misses some or has none."""
     blocks = text_blocks(page)
-    if path is None or not any(p[: len(path)] == path for p, *_ in blocks):
+    if path is not None:
+        inside = [p[: len(path)] == path for p, *_ in blocks]
+        if not any(inside) or any(not (here or links) for here, (*_, links) in zip(inside, blocks, strict=True)):
+            path = None
+    if path is None:
         path = best_container(blocks)
     return "\n".join(text for p, text, _ in blocks if p[: len(path)] == path)
 
