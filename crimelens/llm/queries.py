@@ -17,12 +17,14 @@ from crimelens.llm import (
     language_model,
     licenses,
     line_chunks,
+    mixing,
     near_duplicates,
     packing,
     page_text,
     repeated_text,
 )
 from crimelens.llm import toxicity as toxic_text
+from crimelens.llm.lexical_search import search
 from crimelens.llm.tables import read
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -116,3 +118,20 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents, compared with an edited version and with the next document."""
     found = fingerprints.fingerprint_documents(read(spark, data_dir, "documents"))
     return found.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
+
+
+# Weights of the sources in the order of their names, repeating.
+SOURCE_WEIGHTS = [5, 2, 1]
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources at their target weights takes."""
+    weights = F.array(*[F.lit(w) for w in SOURCE_WEIGHTS])
+    return mixing.mix_sources(
+        read(spark, data_dir, "documents"), lambda number: F.get(weights, (number % len(SOURCE_WEIGHTS)).cast("int")), max_copies=3
+    )
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=50)
