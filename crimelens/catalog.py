@@ -472,7 +472,9 @@ def get_different_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def paged_base_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page 3 (rows 101-150) of the base table in a fixed order, with positions."""
-    return reports.paged_base_rows(base.build_base_table(*_inputs(spark, data_dir)), page=3, page_size=50)
+    path = work_folder(spark, "pages")
+    reports.store_pages(base.build_base_table(*_inputs(spark, data_dir), spread=False), path)
+    return reports.read_page(spark, path, page=3, page_size=50)
 
 
 @job
@@ -524,7 +526,7 @@ def scan_parquet_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_base_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the base table in one folder per district and read it back whole."""
     path = work_folder(spark, "base-by-district")
-    reports.store_base_by_district(base.build_base_table(*_inputs(spark, data_dir)), path)
+    reports.store_base_by_district(base.build_base_table(*_inputs(spark, data_dir), spread=False), path)
     return reports.read_base_by_district(spark, path)
 
 

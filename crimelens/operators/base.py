@@ -128,14 +128,15 @@ def report_weights(street: DataFrame, outcomes: DataFrame, keys: list[str], path
 
 
 def expand_rows(
-    df: DataFrame, weight: str = "rows", chunk: int = EXPAND_CHUNK, index_col: str | None = None
+    df: DataFrame, weight: str = "rows", chunk: int = EXPAND_CHUNK, index_col: str | None = None, spread: bool = True
 ) -> DataFrame:
     """Unroll a run-length DataFrame: each row appears ``weight`` times.
 
     Every row is cut into chunks of at most ``chunk`` copies, and the chunks
     are dealt out over the session's shuffle partitions before they are
-    unrolled, so many tasks share the rows of a hot key. With ``index_col``
-    each copy also gets its number 0..weight-1.
+    unrolled, so many tasks share the rows of a hot key. Callers that shuffle
+    the rows next anyway turn this dealing off with ``spread``. With
+    ``index_col`` each copy also gets its number 0..weight-1.
     """
     cols = [c for c in df.columns if c != weight]
     # Given explicitly, so that adaptive execution does not merge the few chunk rows into one task.
@@ -145,7 +146,9 @@ def expand_rows(
         *cols, last.alias("_last"), F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(chunk).cast("long"))).alias("_first")
     )
     copies = F.explode(F.sequence("_first", F.least(F.col("_first") + chunk - 1, F.col("_last"))))
-    unrolled = chunks.repartition(tasks).select(*cols, copies.alias(index_col or "_copy"))
+    if spread:
+        chunks = chunks.repartition(tasks)
+    unrolled = chunks.select(*cols, copies.alias(index_col or "_copy"))
     return unrolled if index_col else unrolled.drop("_copy")
 
 
@@ -158,9 +161,11 @@ def left_join_outcomes(street: DataFrame, outcomes: DataFrame, path_col: str = S
     return expand_rows(weighted_pairs(street, outcomes, path_col))
 
 
-def build_base_table(street: DataFrame, outcomes: DataFrame, path_col: str = SOURCE_FILE) -> DataFrame:
+def build_base_table(
+    street: DataFrame, outcomes: DataFrame, path_col: str = SOURCE_FILE, spread: bool = True
+) -> DataFrame:
     """The base table, one row per joined pair or unmatched report."""
-    return expand_rows(weighted_base(street, outcomes, path_col)).select(*BASE_COLUMNS)
+    return expand_rows(weighted_base(street, outcomes, path_col), spread=spread).select(*BASE_COLUMNS)
 
 
 # Expected-result SQL (DuckDB dialect) over the tables street_reports and

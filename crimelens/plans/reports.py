@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crimelens.operators.base import BASE_TABLE_SQL
 from crimelens.operators.kpis import CRIMES_BY_DISTRICT_SQL
-from crimelens.operators.ranking import count_desc_order, with_positions
+from crimelens.operators.ranking import count_desc_order, read_positions, store_in_order
 from crimelens.schemas import (
     BASE_COLUMNS,
     BASE_SCHEMA,
@@ -56,22 +56,24 @@ def get_different_crimes(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, DIFFERENT_CRIMES_SCHEMA)
 
 
-def paged_base_rows(base: DataFrame, page: int, page_size: int) -> DataFrame:
-    """One page of the base table in a fixed order of all six columns, with positions.
+def store_pages(base: DataFrame, path: str) -> None:
+    """Store the base table in the fixed order that ``read_page`` serves.
 
     Rows are ordered by every column ascending, nulls last, text in byte
-    order; identical rows take consecutive positions. The whole table is
-    sorted and numbered by many tasks, so any page can be asked for.
+    order. The sort is done once; every page is then read from the store.
+    """
+    store_in_order(base, [F.col(c).asc_nulls_last() for c in BASE_COLUMNS], path)
+
+
+def read_page(spark: SparkSession, path: str, page: int, page_size: int) -> DataFrame:
+    """One page of a table stored by ``store_pages``, with positions; pages count from 1.
+
+    Identical rows take consecutive positions. A page beyond the end is empty.
     """
     if page < 1 or page_size < 0:
         raise ValueError(f"page must be >= 1 and pageSize >= 0, got {page}, {page_size}")
-    order = [F.col(c).asc_nulls_last() for c in BASE_COLUMNS]
-    first = (page - 1) * page_size + 1
-    last = page * page_size
-    numbered = with_positions(base, order)
-    return numbered.where(F.col("position").between(first, last)).select(
-        F.col("position").cast("long").alias("position"), *BASE_COLUMNS
-    )
+    rows = read_positions(spark, path, (page - 1) * page_size + 1, page * page_size)
+    return rows.select("position", *BASE_COLUMNS)
 
 
 def _json(col: F.Column) -> F.Column:

@@ -7,6 +7,7 @@ Skew checks build inputs with one very hot crime id (made up for the test).
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from crimelens.operators import base, kpis
 from crimelens.operators.ranking import with_positions
+from crimelens.plans import reports
 from crimelens.schemas import OUTCOMES_TABLE_SCHEMA, STREET_TABLE_SCHEMA
+from crimelens.session import work_folder
 from crimelens.sources import tables
 
 
@@ -125,6 +128,30 @@ def test_positions_of_a_large_wide_table(spark):
     assert tuple(found.first()) == (1_000_000, 1_000_000, 1, 1_000_000)
 
 
+def test_positions_leave_values_alone(spark):
+    large = 2**60 + 1
+    rows = [(large, float("nan"), None), (None, 0.5, "x"), (large + 1, None, "y")]
+    df = spark.createDataFrame(rows, "n long, d double, t string")
+    got = with_positions(df, [F.col("n").asc_nulls_last()]).orderBy("position").collect()
+    assert [(r.position, r.n, r.t) for r in got] == [(1, large, None), (2, large + 1, "y"), (3, None, "x")]
+    assert math.isnan(got[0].d) and got[1].d is None
+
+
+def test_pages_cover_a_stored_table_once(spark):
+    path = work_folder(spark, "pages")
+    base_rows = spark.range(0, 1000, numPartitions=5).select(
+        F.format_string("c%04d", F.pmod(F.xxhash64("id"), F.lit(400))).alias("crimeId"), F.lit("kent").alias("districtName"),
+        F.lit(None).cast("double").alias("latitude"), F.lit(0.5).alias("longitude"), F.lit(None).cast("string").alias("crimeType"),
+        F.lit("Open").alias("lastOutcome"),
+    )
+    reports.store_pages(base_rows, path)
+    pages = [reports.read_page(spark, path, k, 300).orderBy("position").collect() for k in (1, 2, 3, 4, 5)]
+    rows = [r for page in pages for r in page]
+    assert [len(p) for p in pages] == [300, 300, 300, 100, 0]
+    assert [r.position for r in rows] == list(range(1, 1001))
+    assert [r.crimeId for r in rows] == sorted(r.crimeId for r in base_rows.collect())
+
+
 ids = st.sampled_from(["a", "b", "c", " ", "", None])
 
 
