@@ -15,8 +15,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crimelens.operators import approx, base, kpis, monthly, outcomes, prediction, quality, spatial
-from crimelens.plans import publish, reports
+from crimelens.operators import approx, base, cases, kpis, monthly, outcomes, prediction, quality, release, spatial
+from crimelens.plans import publish, reconcile, register, reports, revisions
 from crimelens.schemas import BASE_SCHEMA
 from crimelens.session import tune, work_folder
 from crimelens.sources import tables
@@ -535,3 +535,77 @@ def merge_late_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored base table current month by month; the table after the last month."""
     return publish.merge_late_outcomes(spark, *_inputs(spark, data_dir), work_folder(spark, "merge"))
 
+
+
+# Revisions of the published tables
+
+
+@job
+def withdraw_published_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published base table after the files of June 2019 were taken back."""
+    corrected = publish.PublishedPaths.under(work_folder(spark, "corrected"))
+    return revisions.withdraw_month(spark, _published(spark, data_dir), corrected, *_inputs(spark, data_dir), month="2019-06")
+
+
+@job
+def publish_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base rows whose number changed when the files of September 2019 arrived."""
+    return revisions.change_feed(spark, *_inputs(spark, data_dir), new_month="2019-09")
+
+
+@job
+def reconcile_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every input row, file by file, checked against the published base table."""
+    return reconcile.reconcile_input_files(spark, *_inputs(spark, data_dir), _published(spark, data_dir).base)
+
+
+@job
+def publish_crime_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean row per crime, stored with KPI tables that count crimes."""
+    paths = publish.PublishedPaths.under(work_folder(spark, "register"))
+    return register.publish_crime_register(spark, *_inputs(spark, data_dir), paths)
+
+
+@job
+def get_data_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The get-data answer document with 100 rows of the published base table."""
+    return reports.data_document(spark, _published(spark, data_dir).base, 100)
+
+
+@job
+def anonymous_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crime counts in the finest area detail with at least five crimes a group."""
+    return release.anonymous_area_counts(tables.street_reports(spark, data_dir), k=5)
+
+
+# The course of single crimes
+
+
+@job
+def crime_case_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crime's reports and outcomes as one nested record."""
+    return cases.crime_case_documents(*_inputs(spark, data_dir))
+
+
+@job
+def case_backlog_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crimes that still await their first outcome at the end of each month, per district."""
+    return cases.case_backlog_by_month(*_inputs(spark, data_dir))
+
+
+@job
+def time_to_outcome_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of an outcome within so many months of the report, per crime type."""
+    return cases.time_to_outcome_curve(*_inputs(spark, data_dir))
+
+
+@job
+def outcome_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How cases move from the report to outcomes, and where they stop."""
+    return cases.outcome_transitions(*_inputs(spark, data_dir))
+
+
+@job
+def crime_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every set of statuses of each crime, with the file months for which it held."""
+    return cases.crime_status_history(*_inputs(spark, data_dir))

@@ -135,8 +135,8 @@ def latest_report_per_crime(street: DataFrame) -> DataFrame:
 
 
 def canonical_text(c: Column) -> Column:
-    """Lower-cased text with white space removed at both ends."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    """Lower-cased text with white space removed at both ends, non-breaking and other Unicode spaces included."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def crime_type_variants(street: DataFrame) -> DataFrame:
@@ -157,14 +157,12 @@ def district_name_variants(street: DataFrame, forces: DataFrame, path_col: str =
     per_name = per_file.groupBy(district_from_path("_file").alias("districtName")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("_rows").cast("long").alias("rows")
     )
-    # Both lookups derive from the force table, whose size force_names has
-    # checked, so they are broadcast as well.
     names = force_names(forces)
     exact = names.select(F.col("slugName").alias("districtName")).distinct().withColumn("knownExact", F.lit(True))
     folded = names.select(F.lower("slugName").alias("_lower")).distinct().withColumn("knownIgnoringCase", F.lit(True))
     return (
-        per_name.join(F.broadcast(exact), "districtName", "left")
-        .join(F.broadcast(folded), F.lower(F.col("districtName")) == F.col("_lower"), "left")
+        per_name.join(exact, "districtName", "left")
+        .join(folded, F.lower(F.col("districtName")) == F.col("_lower"), "left")
         .select(
             "districtName",
             "files",

@@ -59,7 +59,13 @@ def publish_crime_tables(
 
     Returns (tableName, rowCount) of each stored table as read back.
     """
-    write_table(build_base_table(street, outcomes, path_col), paths.base)
+    store_with_kpis(spark, build_base_table(street, outcomes, path_col), paths)
+    return stored_row_counts(spark, paths)
+
+
+def store_with_kpis(spark: SparkSession, rows: DataFrame, paths: PublishedPaths) -> None:
+    """Store ``rows`` as the base table, then the three KPI tables counted from what was stored."""
+    write_table(rows, paths.base)
     base = read_table(spark, paths.base, BASE_SCHEMA)
 
     by_district = base.groupBy("districtName").agg(F.count(F.lit(1)).alias("count"))
@@ -71,8 +77,6 @@ def publish_crime_tables(
     types = read_table(spark, paths.crimes_by_crime_type, CRIMES_BY_CRIME_TYPE_SCHEMA).select("crimeType")
     write_table(types, paths.different_crimes)
 
-    return stored_row_counts(spark, paths)
-
 
 def stored_row_counts(spark: SparkSession, paths: PublishedPaths) -> DataFrame:
     """(tableName, rowCount) of the four published tables, read back from storage."""

@@ -114,6 +114,16 @@ def kpi_result_documents(different: DataFrame, by_district: DataFrame, by_type:
     )
 
 
+def data_document(spark: SparkSession, base_path: str, num_rows: int) -> DataFrame:
+    """The get-data answer as one JSON document: any ``num_rows`` rows of the stored base table.
+
+    The rows are limited before they meet in one task, so the document holds
+    no more than was asked for. Nulls are written as null.
+    """
+    rows = get_data(spark, base_path, num_rows).agg(F.collect_list(F.struct(*BASE_COLUMNS)).alias("data"))
+    return rows.select(F.lit("data").alias("document"), _json(F.struct(F.struct("data").alias("json"))).alias("json"))
+
+
 def export_json_lines(df: DataFrame, path: str) -> None:
     """Write one JSON object per row to ``path`` (replacing it); nulls are written as null."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)

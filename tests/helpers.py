@@ -15,6 +15,8 @@ def _norm(v, places: int):
         if math.isnan(v):
             return "nan"
         return round(v, places)
+    if isinstance(v, dict):
+        return tuple(_norm(x, places) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):

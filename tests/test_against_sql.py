@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from crimelens import catalog
-from crimelens.operators import base, kpis, monthly, outcomes, quality, spatial
-from crimelens.plans import publish, reports
+from crimelens.operators import base, cases, kpis, monthly, outcomes, quality, release, spatial
+from crimelens.plans import publish, reconcile, register, reports, revisions
 from tests.helpers import assert_same_multiset
 
 CASES = {
@@ -72,6 +72,16 @@ CASES = {
     "publish_crime_tables": publish.PUBLISH_CRIME_TABLES_SQL,
     "outcome_lag_by_district": outcomes.OUTCOME_LAG_BY_DISTRICT_SQL,
     "crimes_by_lsoa_month": spatial.CRIMES_BY_LSOA_MONTH_SQL,
+    "withdraw_published_month": revisions.BASE_WITHOUT_JUNE_2019_SQL,
+    "publish_change_feed": revisions.CHANGES_OF_SEPTEMBER_2019_SQL,
+    "reconcile_input_files": reconcile.RECONCILE_INPUT_FILES_SQL,
+    "publish_crime_register": register.CRIME_REGISTER_SQL,
+    "anonymous_area_counts": release.ANONYMOUS_AREA_COUNTS_SQL,
+    "case_backlog_by_month": cases.CASE_BACKLOG_BY_MONTH_SQL,
+    "time_to_outcome_curve": cases.TIME_TO_OUTCOME_CURVE_SQL,
+    "outcome_transitions": cases.OUTCOME_TRANSITIONS_SQL,
+    "crime_status_history": cases.CRIME_STATUS_HISTORY_SQL,
+    "crime_case_documents": cases.CRIME_CASE_DOCUMENTS_SQL,
 }
 
 

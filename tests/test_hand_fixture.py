@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from crimelens.operators import base, kpis
 from crimelens.plans import publish, reports
 from crimelens.schemas import BASE_COLUMNS
+from crimelens.session import work_folder
 from crimelens.sources.csv_files import read_outcomes_csv, read_street_csv, with_source_file
 from crimelens.sources.stored_tables import TableNotFoundError, read_table
 
@@ -179,8 +180,10 @@ def test_json_round_trip(spark, inputs):
     assert back == EXPECTED_BASE
 
 
-def test_paging_is_stable(inputs):
-    page = reports.paged_base_rows(base.build_base_table(*inputs), page=2, page_size=3)
+def test_paging_is_stable(spark, inputs):
+    path = work_folder(spark, "pages")
+    reports.store_pages(base.build_base_table(*inputs), path)
+    page = reports.read_page(spark, path, page=2, page_size=3)
     got = [(r["position"], r["crimeId"], r["lastOutcome"]) for r in page.orderBy("position").collect()]
     assert got == [(4, "a3", "Cautioned"), (5, "c1", "Warned"), (6, "c1", "Warned")]
 
@@ -203,7 +206,31 @@ def test_store_by_district_keeps_empty_name(spark, inputs):
     assert sorted(r["crimeId"] for r in kent) == ["k1", "k2"]
 
 
-def test_deep_pages_number_the_whole_table(inputs):
-    page = reports.paged_base_rows(base.build_base_table(*inputs), page=2, page_size=3)
-    got = [(r["position"], r["crimeId"], r["lastOutcome"]) for r in page.orderBy("position").collect()]
-    assert got == [(4, "a3", "Cautioned"), (5, "c1", "Warned"), (6, "c1", "Warned")]
+def test_last_page_holds_the_rest_and_later_ones_nothing(spark, inputs):
+    path = work_folder(spark, "pages")
+    reports.store_pages(base.build_base_table(*inputs), path)
+    last = reports.read_page(spark, path, page=3, page_size=3).orderBy("position").collect()
+    assert [(r["position"], r["crimeId"], r["lastOutcome"]) for r in last] == [(7, "k1", "In court"), (8, "k2", None)]
+    assert reports.read_page(spark, path, page=4, page_size=3).count() == 0
+    with pytest.raises(ValueError, match="page"):
+        reports.read_page(spark, path, page=0, page_size=3)
+
+
+def test_data_document_holds_the_rows_asked_for(spark, inputs):
+    paths = publish.PublishedPaths.under(work_folder(spark, "published"))
+    publish.publish_crime_tables(spark, *inputs, paths)
+
+    def document(rows):
+        row = reports.data_document(spark, paths.base, rows).first()
+        return row["document"], json.loads(row["json"])
+
+    assert document(0) == ("data", {"json": {"data": []}})
+    name, found = document(5)
+    objects = found["json"]["data"]
+    assert name == "data" and len(objects) == 5 and all(set(o) == set(BASE_COLUMNS) for o in objects)
+    whole = document(99)[1]["json"]["data"]
+    assert Counter(tuple(o[c] for c in BASE_COLUMNS) for o in whole) == EXPECTED_BASE
+    with pytest.raises(ValueError, match="numRows"):
+        reports.data_document(spark, paths.base, -1)
+    with pytest.raises(TableNotFoundError, match="not-stored"):
+        reports.data_document(spark, f"{paths.base}-not-stored", 3)
