@@ -550,7 +550,7 @@ def withdraw_published_month(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def publish_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base rows whose number changed when the files of September 2019 arrived."""
-    return revisions.change_feed(spark, *_inputs(spark, data_dir), new_month="2019-09")
+    return revisions.change_feed(*_inputs(spark, data_dir), new_month="2019-09")
 
 
 @job

@@ -7,7 +7,7 @@ they are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimelens.functions.columns import file_month
@@ -18,14 +18,21 @@ from crimelens.session import work_folder
 from crimelens.sources.stored_tables import read_table, write_table
 
 
-def _mentioned(spark: SparkSession, street: DataFrame, outcomes: DataFrame, where: Column) -> DataFrame:
-    """The ids that the chosen rows of either table mention, stored so that joins know their number."""
+def mentioned_ids(street: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The crime ids in either table, stored so that joins know their number."""
+    spark = street.sparkSession
     path = work_folder(spark, "mentioned-ids")
-    ids = [filter_null_ids(rows.where(where)).select("crimeId") for rows in (street, outcomes)]
+    ids = [filter_null_ids(rows).select("crimeId") for rows in (street, outcomes)]
     write_table(ids[0].union(ids[1]).distinct(), path)
     return read_table(spark, path)
 
 
+def rebuild_crimes(base: DataFrame, ids: DataFrame, street: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The base table with all rows of the given crimes joined afresh from ``street`` and ``outcomes``."""
+    rebuilt = build_base_table(street.join(ids, "crimeId", "left_semi"), outcomes.join(ids, "crimeId", "left_semi"))
+    return base.join(ids, "crimeId", "left_anti").select(*BASE_COLUMNS).unionByName(rebuilt)
+
+
 def withdraw_month(
     spark: SparkSession, published: PublishedPaths, corrected: PublishedPaths, street: DataFrame, outcomes: DataFrame, month: str
 ) -> DataFrame:
@@ -40,16 +47,13 @@ def withdraw_month(
     the corrected base table.
     """
     withdrawn = file_month(SOURCE_FILE) == F.lit(month)
-    touched = _mentioned(spark, street, outcomes, withdrawn)
-    rebuilt = build_base_table(
-        street.where(~withdrawn).join(touched, "crimeId", "left_semi"), outcomes.where(~withdrawn).join(touched, "crimeId", "left_semi")
-    )
-    untouched = read_table(spark, published.base, BASE_SCHEMA).join(touched, "crimeId", "left_anti")
-    store_with_kpis(spark, untouched.unionByName(rebuilt), corrected)
+    touched = mentioned_ids(street.where(withdrawn), outcomes.where(withdrawn))
+    base = read_table(spark, published.base, BASE_SCHEMA)
+    store_with_kpis(spark, rebuild_crimes(base, touched, street.where(~withdrawn), outcomes.where(~withdrawn)), corrected)
     return read_table(spark, corrected.base, BASE_SCHEMA)
 
 
-def change_feed(spark: SparkSession, street: DataFrame, outcomes: DataFrame, new_month: str) -> DataFrame:
+def change_feed(street: DataFrame, outcomes: DataFrame, new_month: str) -> DataFrame:
     """Base rows that ``new_month`` and later files add, remove or repeat, with their numbers before and after.
 
     One row per distinct base row that occurs ``previousCopies`` times without
@@ -57,7 +61,7 @@ def change_feed(spark: SparkSession, street: DataFrame, outcomes: DataFrame, new
     Null equals null. An older report appears if new outcomes change its rows.
     """
     earlier = file_month(SOURCE_FILE) < F.lit(new_month)
-    touched = _mentioned(spark, street, outcomes, ~earlier)
+    touched = mentioned_ids(street.where(~earlier), outcomes.where(~earlier))
     street, outcomes = (rows.join(touched, "crimeId", "left_semi") for rows in (street, outcomes))
     none = F.lit(0).cast("long")
     before = weighted_base(street.where(earlier), outcomes.where(earlier)).select(

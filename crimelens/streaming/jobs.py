@@ -25,6 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from crimelens.functions.columns import district_from_path, file_month, has_id, is_valid_month, month_number
 from crimelens.operators.quality import validate_street_rows
@@ -249,9 +250,14 @@ def stream_base_rows(
 
     Reports and outcomes are held in join state for ``OUTCOME_HORIZON`` of
     event time on either side, so an outcome filed up to fifteen months after
-    (or a re-issued report filed after) its partner still pairs. A report is
-    emitted without an outcome only when the watermark shows that no outcome
-    can still arrive. Rows are appended to a Parquet table.
+    (or a re-issued report filed after) its partner still pairs. Files may
+    land in any order within that time. A report is emitted without an outcome
+    only when the watermark shows that no outcome can still arrive. Rows are
+    appended to a Parquet table.
+
+    Rows from folders that are no month, and rows more than the horizon older
+    than the newest file, cannot take part. ``stream_set_aside`` keeps them,
+    and ``crimelens.plans.revisions.rebuild_crimes`` puts them in.
     """
     # The id filters sit above the watermarks as single expressions over the
     # event-time column, which the optimizer does not push below a watermark:
@@ -267,13 +273,13 @@ def stream_base_rows(
             "lastOutcomeCategory",
             F.col("eventTime").alias("sTime"),
         )
-        .withWatermark("sTime", "1 day")
+        .withWatermark("sTime", OUTCOME_HORIZON)
         .where(F.when(F.col("sTime").isNotNull(), has_id("sId")).otherwise(F.lit(False)))
     )
     o = (
         with_event_time(outcomes)
         .select(F.col("crimeId").alias("oId"), "outcomeType", F.col("eventTime").alias("oTime"))
-        .withWatermark("oTime", "1 day")
+        .withWatermark("oTime", OUTCOME_HORIZON)
         .where(F.when(F.col("oTime").isNotNull(), has_id("oId")).otherwise(F.lit(False)))
     )
     cond = (
@@ -291,3 +297,28 @@ def stream_base_rows(
     )
     return _start(joined.select(*BASE_COLUMNS), checkpoint, "append", path=path, available_now=available_now)
 
+
+
+def stream_set_aside(rows: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the rows of one input stream that come too late for ``stream_base_rows``, or have no month.
+
+    Run it beside the join, once for each of its two inputs. A row is set
+    aside when its file month lies more than ``OUTCOME_HORIZON`` before the
+    newest one seen up to then, its own micro-batch included. This covers all
+    rows that the join's watermark drops, and may take in a few more.
+    """
+    newest = F.max(F.coalesce("eventTime", F.lit("0001-01-01").cast("timestamp"))).alias("newest")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch.agg(newest), batch_id, f"{path}/newest")
+        seen = batch.sparkSession.read.parquet(f"{path}/newest").where(F.col("batchId") <= batch_id).agg(F.max("newest")).first()[0]
+        in_time = F.col("eventTime") >= F.lit(seen) - F.expr(f"INTERVAL {OUTCOME_HORIZON}")
+        late = batch.where(~F.coalesce(in_time, F.lit(False))).drop("eventTime")
+        upsert_batch(late, batch_id, f"{path}/rows")
+
+    return _start(with_event_time(rows), checkpoint, "append", sink, available_now=available_now)
+
+
+def read_set_aside(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that ``stream_set_aside`` has kept at ``path``, perhaps none; ``schema`` is that of its input."""
+    return spark.read.schema(schema).parquet(f"{path}/rows")

@@ -77,7 +77,7 @@ def test_withdrawing_a_month_leaves_the_tables_of_the_other_files(spark, tables)
 
 
 def test_change_feed_turns_the_old_version_into_the_new_one(spark, tables):
-    feed = revisions.change_feed(spark, *tables, new_month="2019-08")
+    feed = revisions.change_feed(*tables, new_month="2019-08")
     got = {(r.crimeId, r.lastOutcome): (r.previousCopies, r.currentCopies) for r in feed.collect()}
     # The outcome of c has no text, so its row stays the same and is not told.
     assert got == {("b", "Appeal"): (0, 1), ("d", None): (0, 1)}
@@ -85,7 +85,7 @@ def test_change_feed_turns_the_old_version_into_the_new_one(spark, tables):
     new = Counter(map(tuple, base.build_base_table(*tables).collect()))
     assert Counter(map(tuple, revisions.apply_change_feed(old, feed).collect())) == new
     # A report without outcomes changes its row when the first one comes.
-    feed = revisions.change_feed(spark, *tables, new_month="2019-06")
+    feed = revisions.change_feed(*tables, new_month="2019-06")
     old = base.build_base_table(*(t.where("sourceFile < '2019-06'") for t in tables))
     assert Counter(map(tuple, revisions.apply_change_feed(old, feed).collect())) == new
     assert {(r.previousCopies, r.currentCopies) for r in feed.where("crimeId = 'b' and lastOutcome = 'Open'").collect()} == {(1, 0)}

@@ -13,6 +13,8 @@ from collections import Counter
 
 import pytest
 
+from crimelens.operators.base import build_base_table
+from crimelens.plans import revisions
 from crimelens.schemas import BASE_SCHEMA, OUTCOMES_TABLE_SCHEMA, STREET_TABLE_SCHEMA
 from crimelens.streaming import jobs
 
@@ -97,6 +99,35 @@ def test_stream_join_waits_for_late_outcomes(spark, folders):
     assert got == Counter({("a", "Charged"): 1, ("a", "Fined"): 1, ("b", "Open"): 1, ("c", "Open"): 1, ("d", "Open"): 1})
 
 
+def test_stream_join_loses_no_late_or_undated_file(spark, folders):
+    street = Incoming(spark, STREET_TABLE_SCHEMA)
+    outcomes = Incoming(spark, OUTCOMES_TABLE_SCHEMA)
+    street.land([_street("a", "2018-11", "kent")], "m1")
+    outcomes.land([_outcome("b", "2018-11", "Fined")], "m1")
+    # Files that land after newer ones: within the horizon, far beyond it, and from a folder that is no month.
+    street.land([_street("b", "2018-08", "kent")], "m2")
+    outcomes.land([_outcome("zz", "2018-12", "Fined")], "m2")
+    street.land([_street("c", "2018-12", "kent"), _street("c", "2016-01", "kent"), _street("d", "2015-01", "kent", file_month="misc")], "m3")
+    outcomes.land([_outcome("c", "2016-02", "Warned")], "m3")
+    asides = []
+    for n, (landing, name) in enumerate([(street, "street"), (outcomes, "outcomes")]):
+        asides.append(folders(name))
+        jobs.stream_set_aside(landing.stream(), asides[n], folders(f"{name}-checkpoint")).awaitTermination()
+    everything = [spark.read.schema(i.schema).parquet(i.folder) for i in (street, outcomes)]
+    want = Counter(map(tuple, build_base_table(*everything).collect()))
+    out, checkpoint = folders("base"), folders("checkpoint")
+    for n in (1, 2):
+        street.land([_street("", "9999-12", "end")], f"end{n}")
+        outcomes.land([("", "9999-12", None, None, None, None, None, None, None, None, "9999-12/end")], f"end{n}")
+        jobs.stream_base_rows(street.stream(), outcomes.stream(), out, checkpoint).awaitTermination()
+    streamed = spark.read.schema(BASE_SCHEMA).parquet(out)
+    assert {"a", "b"} <= {r.crimeId for r in streamed.collect()}
+    aside = [jobs.read_set_aside(spark, path, i.schema) for path, i in zip(asides, (street, outcomes))]
+    assert {r.crimeId for r in aside[0].collect()} == {"c", "d"}
+    whole = revisions.rebuild_crimes(streamed, revisions.mentioned_ids(*aside), *everything)
+    assert Counter(map(tuple, whole.collect())) == want
+
+
 def test_monthly_counts_divert_late_rows(spark, folders):
     street = Incoming(spark, STREET_TABLE_SCHEMA)
     street.land(
