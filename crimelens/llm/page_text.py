@@ -1,10 +1,15 @@
 """Extracting the main text of web pages by the layout that a host's pages share.
 
-Menus, adverts and the like are left out first. Each page votes for the
-innermost container that holds all remaining text that is not mostly links,
-named by its path of tags and classes without the parts that vary. Votes are
-counted per host. Every page is then read again at its host's winning path; a
-page with such text elsewhere is read at its own best container.
+Each page votes for the container that scores best: the innermost one with all
+the page's readable text, where links count for nothing and text that stands on
+many pages of the host, such as a sidebar's, counts against a container. The
+container is named by its path of tags and classes without the parts that
+vary. Votes are counted per host, and every page is read again at its host's
+winning path. What lies outside goes, but for the headline. A page that keeps
+most of its text elsewhere is read at its own best container.
+
+Names and tags such as ``nav``, ``comments`` or ``sidebar`` only settle what
+goes inside a container. They do not count on an element that wraps the page.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,10 +38,13 @@ _BLOCKS = {
     "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot",
     "th", "thead", "tr", "ul",
 }
-_ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "head", "button", "select"}
+# An article's own head: its title, and what introduces it.
+_OWN_HEAD = re.compile(r"(?:^|\s)(?:entry|post|article|story|content|page)[_-]+(?:header|head|title)(?:$|\s)", re.I)
+_HEADS = re.compile(r"(?:^|[\s_-])(?:header|masthead|banner)(?:$|[\s_-])", re.I)
+_ASIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "button", "select"}
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|"
-    r"footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|respond|"
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|"
+    r"footer|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|respond|"
     r"share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
@@ -42,19 +52,52 @@ _ASIDE_NAMES = re.compile(
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
-    """The blocks of text outside menus, adverts and the like: path, text and whether it is mostly links."""
-    found = []
-    # Open elements: tag, path part (empty if inline), whether it is beside the main text.
-    stack: list[tuple[str, str, bool]] = []
+class Block(NamedTuple):
+    """One block of text, with the generalised path of the elements around it."""
+
+    path: tuple[str, ...]
+    text: str
+    links: bool
+
+    @property
+    def key(self) -> int:
+        """Tells texts apart on the pages of a host."""
+        return int.from_bytes(blake2b(self.text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+def _is_aside(tag: str, names: str, in_article: bool) -> bool:
+    if tag in ("html", "body", "main", "article"):
+        return False
+    if tag in _ASIDE_TAGS or _ASIDE_NAMES.search(names):
+        return True
+    return not in_article and (tag == "header" or bool(_HEADS.search(names))) and not _OWN_HEAD.search(names)
+
+
+def text_blocks(page: str) -> list[Block]:
+    """The blocks of text outside menus, adverts and the like, in page order.
+
+    An element that looks like one of these by its tag or names is a wrapper
+    after all if it holds most of the page's text and its headline, or nearly
+    all of the text.
+    """
+    found: list[tuple[Block, tuple[int, ...]]] = []
+    # Open elements: tag, path part (empty if inline), number among the elements beside the main text or None.
+    stack: list[tuple[str, str, int | None]] = []
+    held: list[int] = []
+    headed: list[bool] = []
     words: list[str] = []
     linked = 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(words)).split())
-        if text and not any(aside for *_, aside in stack):
-            found.append((tuple(part for _, part, _ in stack if part), text, 2 * linked > len(text)))
+        if text:
+            asides = tuple(aside for *_, aside in stack if aside is not None)
+            block = Block(tuple(part for _, part, _ in stack if part), text, 2 * linked > len(text))
+            found.append((block, asides))
+            for aside in asides:
+                held[aside] += 0 if block.links else len(text)
+                headed[aside] |= any(tag == "h1" for tag, *_ in stack)
         words.clear()
         linked = 0
 
@@ -100,49 +143,99 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
                     break
         names = " ".join(a or b or c for _, a, b, c in _NAMES.findall(match[3]))
         classes = " ".join(a or b or c for k, a, b, c in _NAMES.findall(match[3]) if k.lower() == "class")
-        aside = tag in _ASIDE_TAGS or tag not in ("html", "body", "main", "article") and bool(_ASIDE_NAMES.search(names))
+        aside = None
+        if _is_aside(tag, names, any(t in ("article", "main") for t, *_ in stack)):
+            aside = len(held)
+            held.append(0)
+            headed.append(False)
         general = ".".join([tag, *sorted({re.sub(r"\d+", "#", c) for c in classes.split()})])
         stack.append((tag, general if block else "", aside))
-    text(page[at:] if "<" not in page[at:] else page[at : page.index("<", at)])
+    # A tag that the page's end cuts off is no text; any other "<" is.
+    cut_off = re.compile(r"<[a-zA-Z/!?]").search(page, at)
+    text(page[at : cut_off.start() if cut_off else len(page)])
     flush()
-    return found
+    total = sum(len(block.text) for block, _ in found if not block.links)
+    wraps = [2 * size > total and (head or 10 * size >= 9 * total) for size, head in zip(held, headed, strict=True)]
+    return [block for block, asides in found if all(wraps[aside] for aside in asides)]
 
 
-def best_container(blocks: list[tuple[tuple[str, ...], str, bool]]) -> tuple[str, ...]:
-    """The innermost path, a text's own element aside, that holds all readable text but links."""
-    held: Counter[tuple[str, ...]] = Counter()
-    total = 0
-    for path, text, links in blocks:
-        if not links:
-            total += len(text)
-            for depth in range(len(path)):
-                held[path[:depth]] += len(text)
-    most = [path for path, size in held.items() if size == total]
-    return max(most, key=len, default=())
+def best_container(blocks: list[tuple[tuple[str, ...], int, bool]]) -> tuple[str, ...]:
+    """The path that scores best among those around ``path, size, repeated`` of all blocks but links.
+
+    Text that many pages repeat counts against a path, unless the page holds nothing else.
+    """
+    new = any(not repeated for *_, repeated in blocks)
+    score: Counter[tuple[str, ...]] = Counter()
+    for path, size, repeated in blocks:
+        for depth in range(len(path)):
+            score[path[:depth]] += -size if repeated and new else size
+    return max(score, key=lambda path: (score[path], len(path)), default=())
 
 
-def main_text(page: str, path: tuple[str, ...] | None) -> str:
-    """A page's text at ``path``, or at its own best container if that path misses some or has none."""
+def main_text(page: str, path: tuple[str, ...] | None, repeated: set[int]) -> str:
+    """A page's text at ``path``, or at its own best container if that path holds less than half of it."""
     blocks = text_blocks(page)
-    if path is not None:
-        inside = [p[: len(path)] == path for p, *_ in blocks]
-        if not any(inside) or any(not (here or links) for here, (*_, links) in zip(inside, blocks, strict=True)):
-            path = None
-    if path is None:
-        path = best_container(blocks)
-    return "\n".join(text for p, text, _ in blocks if p[: len(path)] == path)
+    plain = [(b.path, len(b.text), b.key in repeated) for b in blocks if not b.links]
+    inside = sum(size for p, size, _ in plain if path is not None and p[: len(path)] == path)
+    if path is None or 2 * inside < sum(size for _, size, again in plain if not again) or not inside:
+        path = best_container(plain)
+    chosen = [b.path[: len(path)] == path for b in blocks]
+    heads = [k for k, b in enumerate(blocks) if any(part.split(".")[0] == "h1" for part in b.path)]
+    if True in chosen and not any(chosen[k] for k in heads):
+        # The headline may stand outside, before the text.
+        before = [k for k in heads if k < chosen.index(True) and blocks[k].key not in repeated]
+        for k in before[-1:]:
+            chosen[k] = True
+    return "\n".join(b.text for b, taken in zip(blocks, chosen, strict=True) if taken)
 
 
-def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Path, size and key of every block but links, page by page."""
     for batch in batches:
-        blocks = [text_blocks(x or "") for x in batch.column("html").to_pylist()]
-        paths = ["\t".join(best_container(x)) if x else None for x in blocks]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], ["host", "path"])
+        pages = [[b for b in text_blocks(x or "") if not b.links] for x in batch.column("html").to_pylist()]
+        columns = [
+            pa.array([["\t".join(b.path) for b in page] for page in pages], pa.list_(pa.string())),
+            pa.array([[len(b.text) for b in page] for page in pages], pa.list_(pa.int32())),
+            pa.array([[b.key for b in page] for page in pages], pa.list_(pa.int64())),
+        ]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), *columns], ["host", "paths", "sizes", "keys"])
+
 
+def _vote(paths: pa.Array, sizes: pa.Array, keys: pa.Array, repeated: pa.Array) -> pa.Array:
+    votes = []
+    for own, size, key, again in zip(*(x.to_pylist() for x in (paths, sizes, keys, repeated)), strict=True):
+        known = set(again or ())
+        blocks = [(tuple(p.split("\t")) if p else (), n, k in known) for p, n, k in zip(own, size, key, strict=True)]
+        votes.append("\t".join(best_container(blocks)))
+    return pa.array(votes, pa.string())
 
-def _read(pages: pa.Array, paths: pa.Array) -> pa.Array:
+
+def _read(pages: pa.Array, paths: pa.Array, repeated: pa.Array) -> pa.Array:
     split = (None if p is None else tuple(p.split("\t")) if p else () for p in paths.to_pylist())
-    return pa.array([main_text(x or "", p) for x, p in zip(pages.to_pylist(), split, strict=True)], pa.string())
+    rows = zip(pages.to_pylist(), split, repeated.to_pylist(), strict=True)
+    return pa.array([main_text(x or "", p, set(again or ())) for x, p, again in rows], pa.string())
+
+
+# Text repeats on a host if at least this many of its pages hold it, and this share of them.
+REPEATED_PAGES, REPEATED_SHARE = 3, 0.2
+
+
+def _repeated_texts(layouts: DataFrame) -> DataFrame:
+    """``host, repeated``: keys of the texts that many pages of a host hold.
+
+    Their number is bounded: at most five times the blocks of an average page.
+    """
+    pages = layouts.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    holders = layouts.select("host", F.explode(F.array_distinct("keys")).alias("key")).groupBy("host", "key").agg(
+        F.count(F.lit(1)).alias("holders")
+    )
+    many = (F.col("holders") >= REPEATED_PAGES) & (F.col("holders") >= REPEATED_SHARE * F.col("pages"))
+    return holders.where(F.col("holders") >= REPEATED_PAGES).join(pages, "host").where(many).groupBy("host").agg(
+        F.collect_list("key").alias("repeated")
+    )
+
+
+_LAYOUT = "host string, paths array<string>, sizes array<int>, keys array<long>"
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -155,13 +248,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     together. Of paths with equal votes the first by name wins.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host")
-    votes = pages.select(host, "html").mapInArrow(_vote, "host string, path string").where("path is not null")
+    layouts = stored(pages.select(host, "html").mapInArrow(_layouts, _LAYOUT), "page-layouts")
+    repeated = stored(_repeated_texts(layouts), "repeated-texts")
+    vote = F.arrow_udf(_vote, "string")
+    votes = layouts.where(F.size("paths") > 0).join(repeated, "host", "left")
     winners = (
-        votes.groupBy("host", "path")
+        votes.select("host", vote("paths", "sizes", "keys", "repeated").alias("path"))
+        .groupBy("host", "path")
         .count()
         .groupBy("host")
         .agg(F.min_by("path", F.struct(-F.col("count"), F.col("path"))).alias("path"))
     )
+    hosts = stored(winners.join(repeated, "host", "left"), "host-paths")
     read = F.arrow_udf(_read, "string")
-    joined = pages.select("page_id", "url", "html", host).join(stored(winners, "host_paths"), "host", "left")
-    return joined.select("page_id", "url", read("html", "path").alias("text"))
+    joined = pages.select("page_id", "url", "html", host).join(hosts, "host", "left")
+    return joined.select("page_id", "url", read("html", "path", "repeated").alias("text"))
