@@ -5,8 +5,8 @@ the page's readable text, where links count for nothing and text that stands on
 many pages of the host, such as a sidebar's, counts against a container. The
 container is named by its path of tags and classes without the parts that
 vary. Votes are counted per host, and every page is read again at its host's
-winning path. What lies outside goes, but for the headline. A page that keeps
-most of its text elsewhere is read at its own best container.
+winning path. What lies outside goes, but for the headline. A page that has
+text of its own outside that path is read at its own best container.
 
 Names and tags such as ``nav``, ``comments`` or ``sidebar`` only settle what
 goes inside a container. They do not count on an element that wraps the page.
@@ -17,7 +17,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -159,7 +159,7 @@ def text_blocks(page: str) -> list[Block]:
     return [block for block, asides in found if all(wraps[aside] for aside in asides)]
 
 
-def best_container(blocks: list[tuple[tuple[str, ...], int, bool]]) -> tuple[str, ...]:
+def _best_path(blocks: list[tuple[tuple[str, ...], int, bool]]) -> tuple[str, ...]:
     """The path that scores best among those around ``path, size, repeated`` of all blocks but links.
 
     Text that many pages repeat counts against a path, unless the page holds nothing else.
@@ -172,21 +172,26 @@ def best_container(blocks: list[tuple[tuple[str, ...], int, bool]]) -> tuple[str
     return max(score, key=lambda path: (score[path], len(path)), default=())
 
 
-def main_text(page: str, path: tuple[str, ...] | None, repeated: set[int]) -> str:
-    """A page's text at ``path``, or at its own best container if that path holds less than half of it."""
+def best_container(blocks: list[Block], repeated: Collection[int] = ()) -> tuple[str, ...]:
+    """The innermost path that holds all readable text but links and ``repeated`` texts, given by their keys."""
+    return _best_path([(b.path, len(b.text), b.key in repeated) for b in blocks if not b.links])
+
+
+def main_text(page: str, path: tuple[str, ...] | None, repeated: Collection[int] = ()) -> str:
+    """A page's text at ``path``, or at its own best container if new text lies outside that path."""
     blocks = text_blocks(page)
-    plain = [(b.path, len(b.text), b.key in repeated) for b in blocks if not b.links]
-    inside = sum(size for p, size, _ in plain if path is not None and p[: len(path)] == path)
-    if path is None or 2 * inside < sum(size for _, size, again in plain if not again) or not inside:
-        path = best_container(plain)
-    chosen = [b.path[: len(path)] == path for b in blocks]
-    heads = [k for k, b in enumerate(blocks) if any(part.split(".")[0] == "h1" for part in b.path)]
-    if True in chosen and not any(chosen[k] for k in heads):
+    inside = [path is not None and b.path[: len(path)] == path for b in blocks]
+    heads = [any(part.split(".")[0] == "h1" for part in b.path) for b in blocks]
+    missed = any(not (here or head or b.links or b.key in repeated) for b, here, head in zip(blocks, inside, heads, strict=True))
+    if missed or not any(inside):
+        path = best_container(blocks, repeated)
+        inside = [b.path[: len(path)] == path for b in blocks]
+    if True in inside and not any(here and head for here, head in zip(inside, heads, strict=True)):
         # The headline may stand outside, before the text.
-        before = [k for k in heads if k < chosen.index(True) and blocks[k].key not in repeated]
+        before = [k for k in range(inside.index(True)) if heads[k] and blocks[k].key not in repeated]
         for k in before[-1:]:
-            chosen[k] = True
-    return "\n".join(b.text for b, taken in zip(blocks, chosen, strict=True) if taken)
+            inside[k] = True
+    return "\n".join(b.text for b, here in zip(blocks, inside, strict=True) if here)
 
 
 def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +211,7 @@ def _vote(paths: pa.Array, sizes: pa.Array, keys: pa.Array, repeated: pa.Array)
     for own, size, key, again in zip(*(x.to_pylist() for x in (paths, sizes, keys, repeated)), strict=True):
         known = set(again or ())
         blocks = [(tuple(p.split("\t")) if p else (), n, k in known) for p, n, k in zip(own, size, key, strict=True)]
-        votes.append("\t".join(best_container(blocks)))
+        votes.append("\t".join(_best_path(blocks)))
     return pa.array(votes, pa.string())
 
 
