@@ -1,16 +1,14 @@
 """Finding benchmark items in documents, copied exactly or with edits.
 
-Texts are compared as sequences of words. A random walk over a window turns
-edit distance into Hamming distance: at each step it notes the word it stands
-on and moves on or stays, as a random bit of that word and step says. Two
-windows that differ by few edits note the same words at most steps. Keys made
-of the words noted at a few random steps therefore agree often, and with
-several walks and several keys for each an edited item is found almost surely.
-
-An item is sought with windows scaled to its own size, at least a quarter of
-it. Documents are cut into such windows one after another; items have a window
-at each of as many first words, so that one pair covers the same words. Every hit is confirmed by the exact edit distance
-between the item and the words around the hit.
+Texts are compared as characters, with one space between words. A random walk
+over a window turns edit distance into Hamming distance: at each step it notes
+the character it stands on and moves on or stays, as a random bit of that
+character and step says. The notes of short walks make keys. Items and
+documents have a walk from each of their words, so an item is met by as many
+keys as it has words. A few of them outlive edits anywhere in the item, even
+where every other word is changed. A place where enough of an item's keys
+agree, at about the right distances, is held against the whole item: the exact
+edit distance decides.
 
 Benchmarks are a given set of queries. They are taken in blocks of bounded
 size, each broadcast and held against all documents.
@@ -25,19 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crimelens.llm.arrays import Words, mix, slices, utf8
+from crimelens.llm.arrays import Words, slices, utf8
 
-# Walks over a window, keys taken from each, and noted words in a key.
-WALKS, KEYS, WORDS_IN_KEY = 6, 12, 6
+# Steps of a walk; it covers about half as many bytes.
+STEPS = 20
+# An item's keys count together if edits shift them by less than this many bytes.
+DRIFT = 64
 BLOCK_BYTES = 4_000_000
 NOT_WORDS = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
-def window_size(words: int) -> int:
-    """The size of the windows for an item: a power of two, such that one always lies wholly within it."""
-    return 1 << ((words + 1) // 2).bit_length() - 1
-
-
 def edit_distance_within(item: str, text: str) -> tuple[int, int]:
     """The least edit distance between ``item`` and any part of ``text``, and where that part ends.
 
@@ -62,98 +57,92 @@ def edit_distance_within(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+class _Texts:
+    """The words of many texts in lower case, each with one space behind it, as one run of bytes."""
+
+    def __init__(self, column: pa.Array):
+        data, offsets = utf8(column)
+        words = Words(data, offsets, NOT_WORDS)
+        sizes = words.ends - words.starts + 1
+        ends = np.cumsum(sizes)
+        self.starts = ends - sizes
+        self.row = np.repeat(np.arange(len(column)), np.diff(words.bounds))
+        # Where each text begins and ends in the run.
+        self.bounds = np.concatenate([[0], ends])[words.bounds]
+        within = np.arange(ends[-1] if len(ends) else 0) - np.repeat(self.starts - words.starts, sizes)
+        self.data = _LOWER[np.append(data, 32)[within]]
+        self.data[ends - 1] = 32
+
+    def keys(self, steps: int) -> np.ndarray:
+        """The notes of a walk from the start of each word."""
+        data = np.concatenate([self.data, np.full(steps, 32, np.uint8)])
+        moves = np.random.default_rng(steps).integers(0, 2, (steps, 256)).astype(np.uint8)
+        at, notes = self.starts.copy(), np.zeros(len(self.starts), np.uint64)
+        for step in range(steps):
+            here = data[at]
+            notes ^= here
+            notes *= np.uint64(0x9E3779B97F4A7C15)
+            at += moves[step][here]
+        return notes ^ (notes >> np.uint64(32))
+
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
 class Matcher:
     """Finds a block of items in texts. ``tolerance`` is the share of an item's characters that edits may change."""
 
     def __init__(self, items: list[tuple[int, str]], tolerance: float):
         self.tolerance = tolerance
-        found = Words(*utf8(pa.array([t for _, t in items], pa.string())), NOT_WORDS)
-        sizes = np.diff(found.bounds)
         self.items = [(i, " ".join(words_of(t))) for i, t in items]
-        self.sizes = sizes
+        found = _Texts(pa.array([t for _, t in items], pa.string()))
+        sizes, words = np.diff(found.bounds), np.bincount(found.row, minlength=len(items))
+        # Short items are met by shorter walks, so that one fits in them, and by any of their keys.
+        steps = np.array([STEPS if n >= 2 * STEPS else 1 << max(int(n) // 2, 1).bit_length() - 1 for n in sizes], np.int64)
+        self.needed = np.where(sizes < 2 * STEPS, 1, np.where(words < 25, 2, 3))
         self.tables = []
-        kinds: dict[int, list[int]] = {}
-        for k in np.flatnonzero(sizes):
-            kinds.setdefault(window_size(int(sizes[k])), []).append(int(k))
-        for size, members in sorted(kinds.items()):
-            member = np.repeat(members, size)
-            shift = np.tile(np.arange(size), len(members))
-            begins = found.bounds[member] + shift
-            windows = np.zeros((len(begins), size + 1), np.uint64)
-            windows[:, :size] = found.hashes[begins[:, None] + np.arange(size)]
-            keys = np.stack([*self._keys(windows)], 1)
-            order = np.argsort(keys, axis=None)
-            owner = np.repeat(np.arange(len(member)), keys.shape[1])[order]
-            keys = keys.ravel()[order]
-            bits = np.zeros(1 << 20, bool)
-            bits[keys & np.uint64((1 << 20) - 1)] = True
-            self.tables.append((size, bits, keys, member[owner], shift[owner]))
-
-    @staticmethod
-    def _keys(windows: np.ndarray) -> Iterator[np.ndarray]:
-        """The keys of each window; its last word is blank, and a walk that gets there stays."""
-        size = windows.shape[1] - 1
-        steps = size + size // 2
-        one = np.uint64(1)
-        for walk in range(WALKS):
-            rng = np.random.default_rng([size, walk])
-            # One step from each stretch of the walk, so that a key holds different words.
-            draws = (np.arange(WORDS_IN_KEY) + rng.random((KEYS, WORDS_IN_KEY))) * steps / WORDS_IN_KEY
-            noted = [set(draw) for draw in draws.astype(int).tolist()]
-            symbols = (windows * np.uint64(2 * walk + 3)).ravel()
-            symbols ^= symbols >> np.uint64(31)
-            keys = [np.full(len(windows), walk * KEYS + k + 1, np.uint64) for k in range(KEYS)]
-            at = np.arange(len(windows)) * (size + 1)
-            for step in range(max(map(max, noted)) + 1):
-                if step and step % 48 == 0:
-                    symbols = mix(symbols)
-                here = symbols[at]
-                for k in range(KEYS):
-                    if step in noted[k]:
-                        keys[k] ^= here
-                        keys[k] *= np.uint64(0x9E3779B97F4A7C15)
-                here >>= np.uint64(step % 48)
-                here &= one
-                at += here.view(np.int64)
-            for key in keys:
-                yield key ^ (key >> np.uint64(32))
+        for kind in np.unique(steps[words > 0]).tolist():
+            own = np.flatnonzero(steps[found.row] == kind)
+            keys = found.keys(kind)[own]
+            own, keys = own[np.argsort(keys)], np.sort(keys)
+            likely = np.zeros(1 << 20, bool)
+            likely[keys & np.uint64(len(likely) - 1)] = True
+            self.tables.append((kind, likely, keys, found.row[own], found.starts[own] - found.bounds[found.row[own]]))
+
+    def _places(self, texts: _Texts) -> set[tuple[int, int, int]]:
+        """``(row, item, begin)`` wherever enough keys of an item agree; it begins less than ``DRIFT`` bytes later."""
+        places = set()
+        for steps, likely, keys, member, within in self.tables:
+            own = texts.keys(steps)
+            at = np.flatnonzero(likely[own & np.uint64(len(likely) - 1)])
+            low, high = np.searchsorted(keys, own[at]), np.searchsorted(keys, own[at], side="right")
+            times = high - low
+            place = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+            at = np.repeat(at, times)
+            begin = texts.starts[at] - within[place]
+            for shift in (0, DRIFT // 2):
+                hits = np.stack([texts.row[at], member[place], (begin + shift) // DRIFT, within[place]], 1)
+                groups, counts = np.unique(np.unique(hits, axis=0)[:, :3], axis=0, return_counts=True)
+                enough = groups[counts >= self.needed[groups[:, 1]]]
+                places.update((r, m, b * DRIFT - shift) for r, m, b in enough.tolist())
+        return places
 
     def matches(self, column: pa.Array) -> list[tuple[int, int, int]]:
         """``(row, item id, edits)`` for every item found in a text."""
-        data, offsets = utf8(column)
-        words = Words(data, offsets, NOT_WORDS)
-        if not len(words.starts):
-            return []
-        row = np.repeat(np.arange(len(offsets) - 1), np.diff(words.bounds))
-        hits = set()
-        place = np.arange(len(row)) - words.bounds[:-1][row]
-        for size, bits, keys, member, shift in self.tables:
-            within = place & (size - 1)
-            starts = np.flatnonzero(within == 0)
-            windows = np.zeros((len(starts), size + 1), np.uint64)
-            windows[np.cumsum(within == 0) - 1, within] = words.hashes
-            for found in self._keys(windows):
-                likely = np.flatnonzero(bits[found & np.uint64(len(bits) - 1)])
-                low = np.searchsorted(keys, found[likely])
-                high = np.searchsorted(keys, found[likely], side="right")
-                for i, a, b in zip(likely[high > low], low[high > low], high[high > low], strict=True):
-                    # The item's first words may be missing where the text begins.
-                    own = int(row[starts[i]])
-                    begin = int(words.bounds[own])
-                    hits.update((own, max(begin, int(starts[i] - shift[j])), int(member[j])) for j in range(a, b))
+        texts = _Texts(column)
         best: dict[tuple[int, int], int] = {}
-        raw = data.tobytes()
-        for own, begin, member in sorted(hits):
+        for row, member, begin in sorted(self._places(texts)):
             identity, item = self.items[member]
-            spare = 2 + int(self.sizes[member]) // 5
-            first = max(begin - spare, int(words.bounds[own]))
-            last = min(begin + int(self.sizes[member]) + spare, int(words.bounds[own + 1]))
-            if last <= first or best.get((own, identity)) == 0:
+            size = len(item.encode())
+            spare = DRIFT + int(self.tolerance * size)
+            if best.get((row, identity)) == 0:
                 continue
-            around = " ".join(words_of(raw[words.starts[first] : words.ends[last - 1]].decode()))
+            first, last = max(begin - spare, int(texts.bounds[row])), min(begin + size + DRIFT + spare, int(texts.bounds[row + 1]))
+            around = texts.data[first:last].tobytes().decode(errors="ignore")
             edits = 0 if item in around else edit_distance_within(item, around)[0]
             if edits <= self.tolerance * len(item):
-                best[own, identity] = min(edits, best.get((own, identity), edits))
+                best[row, identity] = min(edits, best.get((row, identity), edits))
         return [(r, i, e) for (r, i), e in best.items()]
 
 
