@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from crimelens.operators import approx, base, cases, kpis, monthly, outcomes, prediction, quality, release, spatial
-from crimelens.plans import publish, reconcile, register, reports, revisions
+from crimelens.plans import merge, publish, reconcile, register, reports, revisions
 from crimelens.schemas import BASE_SCHEMA
 from crimelens.session import tune, work_folder
 from crimelens.sources import tables
@@ -533,7 +533,7 @@ def store_base_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def merge_late_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored base table current month by month; the table after the last month."""
-    return publish.merge_late_outcomes(spark, *_inputs(spark, data_dir), work_folder(spark, "merge"))
+    return merge.merge_late_outcomes(*_inputs(spark, data_dir), work_folder(spark, "merge"))
 
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crimelens.operators.base import BASE_TABLE_SQL, filter_null_ids, report_weights, weighted_base
-from crimelens.operators.dimensions import broadcast_if_small
 from crimelens.operators.ranking import count_desc_order, with_positions
 from crimelens.schemas import SOURCE_FILE
 
@@ -154,39 +153,27 @@ def district_similarity(street: DataFrame, outcomes: DataFrame, path_col: str =
     A sparse dot product: the (district, type, count) table is joined to
     itself on type. Its size is bounded by districts times types, so the pair
     step never sees raw rows; the output has one row per pair of districts.
+    Every district also has a zero count of a type that all share, so that
+    pairs without a common type meet too (similarity 0).
     """
-    vec = crimes_by_district_and_type(street, outcomes, path_col).select(
-        "districtName", F.coalesce(F.col("crimeType"), F.lit("\u0000null")).alias("t"), "count",
-        F.col("crimeType").isNull().alias("tnull"),
-    ).withColumn("count", F.col("count").cast("double"))  # products of large counts exceed a long
-    norms = vec.groupBy("districtName").agg(F.sqrt(F.sum(F.col("count") * F.col("count"))).alias("norm"))
-    a = vec.select(F.col("districtName").alias("districtA"), "t", "tnull", F.col("count").alias("ca"))
-    b = vec.select(F.col("districtName").alias("districtB"), "t", "tnull", F.col("count").alias("cb"))
-    dots = (
-        a.join(b, ["t", "tnull"])
-        .where(F.col("districtA") < F.col("districtB"))
-        .groupBy("districtA", "districtB")
-        .agg(F.sum(F.col("ca") * F.col("cb")).alias("dot"))
+    counts = crimes_by_district_and_type(street, outcomes, path_col).select(
+        "districtName",
+        F.struct(
+            F.lit(False).alias("shared"),
+            F.col("crimeType").isNull().alias("missing"),
+            F.coalesce("crimeType", F.lit("")).alias("text"),
+        ).alias("type"),
+        F.col("count").cast("double").alias("count"),  # products of large counts exceed a long
     )
-    # Every pair of districts is part of the answer, also pairs that share no
-    # type (similarity 0). The pair list is formed from the distinct district
-    # names, one row per district, broadcast only after a size check.
-    districts = norms.select("districtName")
-    pairs = districts.withColumnRenamed("districtName", "districtA").join(
-        broadcast_if_small(districts.withColumnRenamed("districtName", "districtB")),
-        F.col("districtA") < F.col("districtB"),
-    )
-    na = norms.select(F.col("districtName").alias("districtA"), F.col("norm").alias("na"))
-    nb = norms.select(F.col("districtName").alias("districtB"), F.col("norm").alias("nb"))
+    norms = counts.groupBy("districtName").agg(F.sqrt(F.sum(F.col("count") * F.col("count"))).alias("norm"))
+    shared = F.struct(F.lit(True).alias("shared"), F.lit(False).alias("missing"), F.lit("").alias("text"))
+    mixes = counts.join(norms, "districtName").unionByName(norms.select("*", shared.alias("type"), F.lit(0.0).alias("count")))
+    a, b = (mixes.select("type", *[F.col(c).alias(c + side) for c in ("districtName", "count", "norm")]) for side in "AB")
     return (
-        pairs.join(dots, ["districtA", "districtB"], "left")
-        .join(na, "districtA")
-        .join(nb, "districtB")
-        .select(
-            "districtA",
-            "districtB",
-            (F.coalesce(F.col("dot"), F.lit(0)) / (F.col("na") * F.col("nb"))).alias("similarity"),
-        )
+        a.join(b, "type")
+        .where("districtNameA < districtNameB")
+        .groupBy(F.col("districtNameA").alias("districtA"), F.col("districtNameB").alias("districtB"))
+        .agg((F.sum(F.col("countA") * F.col("countB")) / F.first(F.col("normA") * F.col("normB"))).alias("similarity"))
     )
 
 

@@ -17,6 +17,8 @@ from crimelens.functions.columns import district_from_path, is_valid_month
 from crimelens.operators.base import filter_null_ids
 from crimelens.operators.quality import canonical_text
 from crimelens.schemas import SOURCE_FILE
+from crimelens.session import work_folder
+from crimelens.sources.stored_tables import read_table, write_table
 
 TRAIN_MONTHS = ("2018-07", "2019-03")
 SCORE_MONTHS = ("2019-04", "2019-06")
@@ -67,16 +69,19 @@ def outcome_classifier(street: DataFrame, outcomes: DataFrame, path_col: str = S
     from pyspark.ml.functions import vector_to_array
 
     data = crime_features(street, outcomes, path_col)
-    train = data.where(F.col("month").between(*TRAIN_MONTHS))
+    # Fitting reads the training rows once for the categories and once for each step of the regression.
+    path = work_folder(street.sparkSession, "training-crimes")
+    write_table(data.where(F.col("month").between(*TRAIN_MONTHS)), path)
+    train = read_table(street.sparkSession, path)
     score = data.where(F.col("month").between(*SCORE_MONTHS))
 
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in _CATEGORICAL]
+    indexer = StringIndexer(inputCols=_CATEGORICAL, outputCols=[f"{c}_i" for c in _CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(
         inputCols=[f"{c}_i" for c in _CATEGORICAL], outputCols=[f"{c}_v" for c in _CATEGORICAL], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in _CATEGORICAL] + ["located"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
     return model.transform(score).select(
         "crimeId", vector_to_array(F.col("probability"))[1].cast("double").alias("probability")
     )

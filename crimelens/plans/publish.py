@@ -6,10 +6,6 @@ column it groups by, and the distinct type list is read off the small
 type-count table instead of scanning the base table again. Every store
 replaces its table completely, so a rerun (also after a stop partway
 through) leaves exactly the four tables of the last complete run.
-
-``merge_late_outcomes`` keeps the stored base table current month by month:
-only crime ids that appear in the new month's files are rebuilt, every other
-row is carried over unchanged.
 """
 
 from __future__ import annotations
@@ -19,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimelens.functions.columns import has_id
 from crimelens.operators.base import BASE_TABLE_SQL, build_base_table
 from crimelens.schemas import (
     BASE_SCHEMA,
@@ -27,7 +22,6 @@ from crimelens.schemas import (
     CRIMES_BY_DISTRICT_SCHEMA,
     DIFFERENT_CRIMES_SCHEMA,
     SOURCE_FILE,
-    VALID_MONTHS,
 )
 from crimelens.sources.stored_tables import read_table, write_table
 
@@ -89,95 +83,6 @@ def stored_row_counts(spark: SparkSession, paths: PublishedPaths) -> DataFrame:
     return spark.createDataFrame(counts, "tableName string, rowCount bigint")
 
 
-@dataclass(frozen=True)
-class MergeState:
-    """Folders of the incremental base table.
-
-    ``street`` and ``outcomes`` keep the input rows seen so far, partitioned
-    by file month; ``base`` holds one complete version of the base table per
-    processed month, the latest being current.
-    """
-
-    root: str
-
-    @property
-    def street(self) -> str:
-        return f"{self.root.rstrip('/')}/input/street"
-
-    @property
-    def outcomes(self) -> str:
-        return f"{self.root.rstrip('/')}/input/outcomes"
-
-    def base(self, month: str) -> str:
-        return f"{self.root.rstrip('/')}/base/asOf={month}"
-
-
-def _store_month(rows: DataFrame, path: str) -> None:
-    """Replace the month partition of an input store; other months stay untouched."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("fileMonth")
-        .parquet(path)
-    )
-
-
-def merge_month(
-    spark: SparkSession, state: MergeState, month: str, street_month: DataFrame, outcomes_month: DataFrame,
-    previous_month: str | None,
-) -> str:
-    """Merge one month's files into the stored base table and return the new version's path.
-
-    1. The month's street and outcome rows replace that month's partition of
-       the input stores, so processing a month again changes nothing.
-    2. The affected ids are those with a row in the month's files.
-    3. The new base version keeps every row of the previous version whose id
-       is not affected and adds the base rows of the affected ids, rebuilt
-       from all input rows so far. A late outcome thus replaces its report's
-       unmatched row or adds pairs, and an outcome whose report has not
-       arrived yet is kept in the input store until the report comes.
-    """
-    _store_month(street_month.withColumn("fileMonth", F.lit(month)), state.street)
-    _store_month(outcomes_month.withColumn("fileMonth", F.lit(month)), state.outcomes)
-
-    upto = F.col("fileMonth") <= F.lit(month)
-    street_all = spark.read.parquet(state.street).where(upto)
-    outcomes_all = spark.read.parquet(state.outcomes).where(upto)
-
-    touched = (
-        street_month.where(has_id("crimeId")).select("crimeId")
-        .unionByName(outcomes_month.where(has_id("crimeId")).select("crimeId"))
-        .distinct()
-    )
-    rebuilt = build_base_table(
-        street_all.join(touched, "crimeId", "left_semi"),
-        outcomes_all.join(touched, "crimeId", "left_semi"),
-    )
-    if previous_month is None:
-        merged = rebuilt
-    else:
-        kept = read_table(spark, state.base(previous_month), BASE_SCHEMA).join(touched, "crimeId", "left_anti")
-        merged = kept.unionByName(rebuilt)
-    target = state.base(month)
-    write_table(merged, target)
-    return target
-
-
-def merge_late_outcomes(
-    spark: SparkSession, street: DataFrame, outcomes: DataFrame, root: str, months: list[str] | None = None
-) -> DataFrame:
-    """Process the files month by month (by the month folder of each file) and return the final base table."""
-    state = MergeState(root)
-    previous = None
-    for month in months or VALID_MONTHS:
-        # The same test as "month folder == month", written as a prefix match
-        # so Parquet can skip row groups of other months.
-        in_month = F.col(SOURCE_FILE).startswith(f"{month}/") | (F.col(SOURCE_FILE) == F.lit(month))
-        merge_month(spark, state, month, street.where(in_month), outcomes.where(in_month), previous)
-        previous = month
-    return read_table(spark, state.base(previous), BASE_SCHEMA)
-
-
 # Expected-result SQL (DuckDB dialect): name and row count of each published table.
 PUBLISH_CRIME_TABLES_SQL = f"""
 WITH b AS ({BASE_TABLE_SQL})

@@ -4,14 +4,11 @@ Both file streams are read as one query (a union tagged with the row kind),
 so each micro-batch holds the newly landed files of both kinds. For every
 micro-batch the job
 
-1. stores the new input rows in the batch's own partition of the input
-   stores (replaced if the batch is replayed),
-2. rebuilds the base rows of the crime ids present in the batch from all
-   input stored so far, keeps every other row of the previous base version,
-   and writes the result as the base version of this batch,
-3. replaces the four published tables, the base table among them, from that
-   version. They lie where the batch publish job stores them, so the same
-   readers serve both.
+1. adds the batch as a step to the growing base table (``plans/merge.py``),
+   which joins only what the batch's rows touch, and replaces that step if the
+   batch is replayed,
+2. replaces the four published tables from it. They lie where the batch
+   publish job stores them, so the same readers serve both.
 
 Progress is recorded in the streaming checkpoint: after a stop, the job
 resumes with the first file not yet committed, and a batch that was running
@@ -24,21 +21,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from crimelens.functions.columns import has_id
-from crimelens.operators.base import build_base_table
-from crimelens.plans.publish import PublishedPaths
-from crimelens.schemas import (
-    BASE_SCHEMA,
-    OUTCOME_COLUMNS,
-    OUTCOMES_TABLE_SCHEMA,
-    SOURCE_FILE,
-    STREET_COLUMNS,
-    STREET_TABLE_SCHEMA,
-)
-from crimelens.sources.stored_tables import read_table, write_table
+from crimelens.plans.merge import GrowingBase
+from crimelens.plans.publish import PublishedPaths, store_with_kpis
+from crimelens.schemas import OUTCOME_COLUMNS, SOURCE_FILE, STREET_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -49,19 +36,8 @@ class IngestFolders:
         return f"{self.root.rstrip('/')}/{name}"
 
     @property
-    def street_input(self) -> str:
-        return self._p("input/street")
-
-    @property
-    def outcome_input(self) -> str:
-        return self._p("input/outcomes")
-
-    @property
-    def versions(self) -> str:
-        return self._p("versions")
-
-    def version(self, batch_id: int) -> str:
-        return f"{self.versions}/batch={batch_id:012d}"
+    def growing(self) -> GrowingBase:
+        return GrowingBase(self._p("growing"))
 
     @property
     def published(self) -> PublishedPaths:
@@ -74,78 +50,38 @@ def _tagged(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     return s.unionByName(o, allowMissingColumns=True)
 
 
-def _previous_base(spark: SparkSession, folders: IngestFolders, batch_id: int) -> str | None:
-    """Path of the newest base version written by an earlier batch, if any."""
+def _step(batch_id: int) -> str:
+    """A batch's step name; all are equally long and start with a letter, so that they sort as text."""
+    return f"b{batch_id:012d}"
+
+
+def _previous_step(spark: SparkSession, base: GrowingBase, step: str) -> str | None:
+    """The newest step that an earlier batch completed, if any."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folders.versions)
+    # A step's open reports are stored last.
+    root = jvm.org.apache.hadoop.fs.Path(base.folder("open", step)).getParent()
     fs = root.getFileSystem(conf)
     if not fs.exists(root):
         return None
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("batch=") and fs.exists(done):
-            n = int(name[len("batch="):])
-            if n < batch_id:
-                ids.append(n)
-    return folders.version(max(ids)) if ids else None
-
-
-def _store_batch(rows: DataFrame, batch_id: int, path: str) -> None:
-    (
-        rows.withColumn("batchId", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batchId")
-        .parquet(path)
-    )
-
-
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """An input store read under its schema (an empty store reads as no rows)."""
-    full = T.StructType(schema.fields + [T.StructField("batchId", T.LongType(), True)])
-    return spark.read.schema(full).parquet(path)
+    complete = [
+        status.getPath().getName().removeprefix("step=")
+        for status in fs.listStatus(root)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    ]
+    return max((name for name in complete if name < step), default=None)
 
 
 def publish_batch(spark: SparkSession, folders: IngestFolders, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of new street and outcome rows into the published tables."""
+    base, step = folders.growing, _step(batch_id)
+    street, outcomes = (batch.where(F.col("kind") == kind) for kind in ("street", "outcome"))
     batch.persist()
     try:
-        _store_batch(batch.where(F.col("kind") == "street").select(*STREET_COLUMNS, SOURCE_FILE),
-                     batch_id, folders.street_input)
-        _store_batch(batch.where(F.col("kind") == "outcome").select(*OUTCOME_COLUMNS, SOURCE_FILE),
-                     batch_id, folders.outcome_input)
+        rows = base.add(street, outcomes, step, _previous_step(spark, base, step))
     finally:
         batch.unpersist()
-
-    street_all = _stored(spark, folders.street_input, STREET_TABLE_SCHEMA)
-    outcomes_all = _stored(spark, folders.outcome_input, OUTCOMES_TABLE_SCHEMA)
-    upto = F.col("batchId") <= F.lit(batch_id)
-    this = F.col("batchId") == F.lit(batch_id)
-    touched = (
-        street_all.where(this & has_id("crimeId")).select("crimeId")
-        .unionByName(outcomes_all.where(this & has_id("crimeId")).select("crimeId"))
-        .distinct()
-    )
-    rebuilt = build_base_table(
-        street_all.where(upto).join(touched, "crimeId", "left_semi"),
-        outcomes_all.where(upto).join(touched, "crimeId", "left_semi"),
-    )
-    previous = _previous_base(spark, folders, batch_id)
-    if previous is None:
-        merged = rebuilt
-    else:
-        merged = read_table(spark, previous, BASE_SCHEMA).join(touched, "crimeId", "left_anti").unionByName(rebuilt)
-    target = folders.version(batch_id)
-    write_table(merged, target)
-
-    base, published = read_table(spark, target, BASE_SCHEMA), folders.published
-    write_table(base, published.base)
-    write_table(base.groupBy("districtName").agg(F.count(F.lit(1)).alias("count")), published.crimes_by_district)
-    write_table(base.groupBy("crimeType").agg(F.count(F.lit(1)).alias("count")), published.crimes_by_crime_type)
-    write_table(base.select("crimeType").distinct(), published.different_crimes)
+    store_with_kpis(spark, rows, folders.published)
 
 
 def ingest_new_month_files(

@@ -171,12 +171,16 @@ def stream_sliding_district_counts(
 def stream_dedup_street_rows(street: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass each distinct street row once, however far apart its copies arrive.
 
-    The state holds one key per distinct row seen; use a RocksDB state store
-    for large inputs.
+    The state holds 32 bytes for each distinct row seen, the SHA-256 of its
+    values; use a RocksDB state store for large inputs. Null differs from an
+    empty text, and -0.0 equals 0.0.
     """
     cols = STREET_COLUMNS + [SOURCE_FILE]
-    return _start(street.select(*cols).dropDuplicates(cols), checkpoint, "append", path=path,
-                  available_now=available_now)
+    doubles = [f.name for f in street.schema.fields if f.dataType.typeName() == "double"]
+    # JSON names each value that is not null.
+    values = F.to_json(F.struct(*[(F.col(c) + F.lit(0.0)).alias(c) if c in doubles else F.col(c) for c in cols]))
+    rows = street.select(*cols, F.unhex(F.sha2(values, 256)).alias("digest")).dropDuplicates(["digest"]).drop("digest")
+    return _start(rows, checkpoint, "append", path=path, available_now=available_now)
 
 
 def stream_quarantine_street_rows(

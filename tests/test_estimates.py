@@ -125,6 +125,24 @@ def test_hotspot_scores(spark, small_dir):
     assert (cells.neighbourhoodCrimes >= cells.crimes).all()
 
 
+def test_hotspot_scores_of_a_counted_grid(spark):
+    """Three occupied cells in a study area of 4 x 5 cells, scored by hand."""
+    cells = [((51.005, 0.005), 6), ((51.015, 0.005), 2), ((51.035, 0.045), 2)]
+    rows = [(f"{k}-{i}", *place) for k, (place, crimes) in enumerate(cells) for i in range(crimes)]
+    street = spark.createDataFrame(rows, "crimeId string, latitude double, longitude double")
+    got = {round(r.cellLat): r for r in spatial.hotspot_significance(street).collect()}
+    # 20 cells, sum 10, sum of squares 44: mean 0.5, deviation sqrt(2.2 - 0.25).
+    # Over 9 cells: expected 4.5, spread sqrt(1.95) * sqrt((20 * 9 - 81) / 19) = 3.18756...
+    spread = (1.95 * 99 / 19) ** 0.5
+    low = min(got)
+    assert [got[low + k].neighbourhoodCrimes for k in (0, 1, 3)] == [8, 8, 2]
+    for k, local in ((0, 8), (1, 8), (3, 2)):
+        assert got[low + k].z == pytest.approx((local - 4.5) / spread)
+        assert not got[low + k].hotspot
+    # Two-sided normal probability of z = 1.0980.
+    assert got[low].pValue == pytest.approx(0.2722, abs=2e-4)
+
+
 def test_kmeans_covers_all_points(spark, small_dir):
     street = tables.street_reports(spark, small_dir)
     clusters = spatial.kmeans_hotspots(street, k=5).toPandas()
