@@ -1,24 +1,25 @@
-"""Scoring text with a log-bilinear language model over word classes.
-
-Every word belongs to a class: the most frequent words are classes of their
-own, the others are classed by their shape. A log-bilinear neural model
-predicts the class of a word from the two before it, and within a class words
-have their share of the training count, some of it kept for unseen words. The
-two parts make a normalised probability for every word.
-
-With two classes of context, the training corpus is fully described by the
-counts of class triples, a table of bounded size that Spark gathers over all
-training documents. The model is trained on it by noise-contrastive
-estimation, and matrix products give the normalised probabilities of all
-classes in all contexts at once.
-
-Words that make up more than ``HEAD_SHARE`` of the training text are looked up
-in a broadcast table, which holds at most ``1 / HEAD_SHARE`` words. All other
-words meet their counts in a join, in which no key is frequent.
+"""Scoring text with a log-bilinear language model.
+
+The model predicts each word from the three before it. Its vocabulary holds the
+words that occur at least ``sqrt(N) / 8`` times in ``N`` training tokens, so it
+grows with the text, to at most ``8 * sqrt(N)`` words. Every other word is
+represented by its shape; within a shape, words have their share of the
+training count, some of it kept for unseen words. The two parts make a
+normalised probability for every word.
+
+Training reads every training token once, in ``ROUNDS`` rounds over different
+documents. In a round all tasks start from the same weights and learn from
+their own texts; each weight then becomes the mean over the tasks that changed
+it. Only weights pass through Spark's driver, never text.
+
+Words of the vocabulary, and those that make up more than ``HEAD_SHARE`` of the
+training text, are looked up in a broadcast table. All other words meet their
+counts in a join, in which no key is frequent.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,15 +31,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crimelens.llm.arrays import Words, mix, slices, utf8
+from crimelens.llm.log_bilinear import CONTEXT, WIDTH, LogBilinear
 from crimelens.llm.tables import stored
 
-CLASSES = 128
 SHAPES = 36
 HEAD_SHARE = 1e-5
 # The token that ends every document, in the place of a word's hash.
 END = np.uint64(1)
 
-WIDTH, STEPS, BATCH, NOISE = 32, 3000, 2048, 64
+ROUNDS, RATE = 4, 0.3
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,18 +61,18 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class Head:
-    """The frequent words, by hash: training count and, for the most frequent, a class of its own."""
+    """The frequent words, by hash: training count and number in the model's vocabulary, -1 if only their shape is there."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
+    numbers: np.ndarray
 
     def find(self, hashes: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (0 if not here) and class of each token."""
+        """Count (0 if not here) of each token and its number in the vocabulary, which starts with the shapes."""
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         here = self.hashes[at] == hashes
-        classes = np.where(here & (self.classes[at] >= 0), self.classes[at], shapes)
-        return np.where(here, self.counts[at], 0), classes
+        numbers = np.where(here & (self.numbers[at] >= 0), self.numbers[at], shapes)
+        return np.where(here, self.counts[at], 0), numbers
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,77 +86,61 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _contexts(classes: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
-    """The two classes before each token as one number; ends stand before the first."""
-    before = np.concatenate([[end, end], classes[:-1]])
-    one, two = before[1:].copy(), before[:-1].copy()
-    starts = bounds[:-1]
-    one[starts] = two[starts] = end
-    second = starts + 1
-    two[second[second < bounds[1:]]] = end
-    return two * CLASSES + one
+def _before(numbers: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The words before the tokens at some positions, nearest first; ends stand before the first."""
+    start = bounds[np.searchsorted(bounds, at, side="right") - 1]
+    places = at[:, None] - np.arange(1, CONTEXT + 1)
+    return np.where(places >= start[:, None], numbers[np.maximum(places, 0)], SHAPES)
 
 
-def _count_triples(head):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(CLASSES**3, np.int64)
-        for batch in batches:
-            for rows in slices(batch):
-                hashes, shapes, bounds = tokens(rows.column("text"))
-                if len(hashes):
-                    _, classes = head.value.find(hashes, shapes)
-                    codes, n = np.unique(_contexts(classes, bounds, SHAPES) * CLASSES + classes, return_counts=True)
-                    totals[codes] += n
-        found = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], ["triple", "n"])
+_WEIGHTS = [f"{kind}{k}" for kind in ("weight", "slope") for k in range(WIDTH + 1)]
 
-    return count
 
+def _learn(head, model, rate: float, turn: int):
+    """Train a copy of the model on a task's texts; its changed weights, times the number of changes."""
 
-def train(triples: np.ndarray, counts: np.ndarray, seed: int = 7) -> np.ndarray:
-    """Fit the log-bilinear model; returns log10 probabilities by context and class.
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = copy.deepcopy(model.value)
 
-    Each step draws triples by their counts and tells the true class from
-    noise drawn by overall frequency.
-    """
-    rng = np.random.default_rng(seed)
-    total = np.bincount(triples % CLASSES, counts, CLASSES) + 0.5
-    noise = total / total.sum()
-    far, near, own = (rng.normal(0, 0.1, (CLASSES, WIDTH)).astype(np.float32) for _ in range(3))
-    bias = np.log(noise).astype(np.float32)
-    weights = [far, near, own, bias]
-    speed = [np.full_like(w, 1e-3) for w in weights]
-    share = np.cumsum(counts / max(1, counts.sum()))
-    for step in range(STEPS if len(triples) else 0):
-        drawn = triples[np.minimum(np.searchsorted(share, rng.random(BATCH)), len(triples) - 1)]
-        two, one, true = drawn // CLASSES**2, drawn // CLASSES % CLASSES, drawn % CLASSES
-        false = rng.choice(CLASSES, NOISE, p=noise)
-        state = far[two] + near[one]
-        good = (state * own[true]).sum(1) + bias[true] - np.log(NOISE * noise[true])
-        bad = state @ own[false].T + bias[false] - np.log(NOISE * noise[false])
-        good = (1 / (1 + np.exp(-good)) - 1).astype(np.float32)
-        bad = (1 / (1 + np.exp(-bad))).astype(np.float32)
-        to_state = good[:, None] * own[true] + bad @ own[false]
-        slopes = [np.zeros_like(w) for w in weights]
-        np.add.at(slopes[0], two, to_state)
-        np.add.at(slopes[1], one, to_state)
-        np.add.at(slopes[2], true, good[:, None] * state)
-        np.add.at(slopes[2], false, bad.T @ state)
-        np.add.at(slopes[3], true, good)
-        np.add.at(slopes[3], false, bad.sum(0))
-        rate = 0.15 * (1 - step / STEPS) + 0.005
-        for w, v, s in zip(weights, speed, slopes, strict=True):
-            s /= BATCH
-            v += s * s
-            w -= rate * s / np.sqrt(v)
-    scores = (far[:, None] + near[None]).reshape(-1, WIDTH) @ own.T + bias
-    scores -= scores.max(1, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(1, keepdims=True))) / math.log(10)).astype(np.float32)
-
-
-def _score(head, table, inside):
+        def texts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for batch in batches:
+                for rows in slices(batch):
+                    hashes, shapes, bounds = tokens(rows.column("text"))
+                    numbers = head.value.find(hashes, shapes)[1]
+                    yield _before(numbers, bounds, np.arange(len(numbers))), numbers
+
+        times = own.learn(texts(), rate, [turn, TaskContext.get().partitionId()])
+        changed = np.flatnonzero(times)
+        values = np.hstack([own.weights[changed], own.slopes[changed]]) * times[changed, None].astype(np.float64)
+        columns = [pa.array(changed), pa.array(times[changed]), *(pa.array(np.ascontiguousarray(v)) for v in values.T)]
+        yield pa.RecordBatch.from_arrays(columns, ["row", "times", *_WEIGHTS])
+
+    return learn
+
+
+def train(texts: DataFrame, head, totals: np.ndarray) -> LogBilinear:
+    """Fit the model to all ``texts``, each in one of the rounds."""
+    model = LogBilinear(totals)
+    schema = ", ".join(["row long", "times long", *(f"{w} double" for w in _WEIGHTS)])
+    for turn in range(ROUNDS):
+        start = texts.sparkSession.sparkContext.broadcast(model)
+        learned = (
+            texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
+            .mapInArrow(_learn(head, start, RATE * (1 - turn / ROUNDS), turn), schema)
+            .groupBy("row")
+            .agg(F.sum("times").alias("times"), *[F.sum(w).alias(w) for w in _WEIGHTS])
+            .toPandas()
+        )
+        means = learned[_WEIGHTS].to_numpy() / learned[["times"]].to_numpy()
+        rows = learned["row"].to_numpy()
+        model.weights[rows], model.slopes[rows] = means[:, : WIDTH + 1], means[:, WIDTH + 1 :]
+        start.unpersist()
+    return model
+
+
+def _score(head, model, inside):
     """Per document the sums over frequent tokens, and a row for each other word to be looked up."""
-    names = ["row", "doc_id", "held_out", "n_tokens", "word", "class", "times", "known", "logs", "score"]
+    names = ["row", "doc_id", "held_out", "n_tokens", "word", "shape", "times", "known", "logs", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
@@ -163,11 +148,11 @@ def _score(head, table, inside):
             for rows in slices(batch):
                 hashes, shapes, bounds = tokens(rows.column("text"))
                 n, size = rows.num_rows, np.diff(bounds)
-                counts, classes = head.value.find(hashes, shapes)
+                counts, numbers = head.value.find(hashes, shapes)
                 owner = np.repeat(np.arange(n), size)
                 logs = np.where(counts > 0, np.log10(counts + 0.5), 0.0)
-                scores = table.value[_contexts(classes, bounds, SHAPES), classes].astype(np.float64)
-                scores += np.where(counts > 0, logs + inside[classes], 0.0)
+                scores = model.value.log10(numbers, lambda at, numbers=numbers, bounds=bounds: _before(numbers, bounds, at))
+                scores += np.where((counts > 0) & (numbers < SHAPES), logs + inside[shapes], 0.0)
                 ids = np.arange(row, row + n)
                 row += n
                 none = np.zeros(n, np.int64)
@@ -201,7 +186,7 @@ def _score(head, table, inside):
                         pa.nulls(m, pa.bool_()),
                         pa.array(np.zeros(m, np.int64)),
                         pa.array(hashes[rare].view(np.int64)),
-                        pa.array(classes[rare].astype(np.int32)),
+                        pa.array(shapes[rare].astype(np.int32)),
                         pa.array(times),
                         pa.array(np.zeros(m, np.int64)),
                         pa.array(np.zeros(m)),
@@ -237,45 +222,45 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     base = math.log10(train_tokens + 0.5 * (distinct + 1))
 
-    end = int(END)
-    own = words.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(CLASSES - SHAPES - 1)
-    own = {r.word: SHAPES + 1 + i for i, r in enumerate(own.collect())} | {end: SHAPES}
-    common = words.where((F.col("n") >= HEAD_SHARE * train_tokens) | F.col("word").isin([*own])).toPandas()
+    # The end token comes first in the vocabulary, right after the shapes.
+    is_end = F.col("word") == int(END)
+    known = is_end | (F.col("n") >= max(2.0, math.sqrt(train_tokens) / 8))
+    common = (
+        words.where(known | (F.col("n") >= HEAD_SHARE * train_tokens))
+        .select("word", "n", known.alias("known"))
+        .orderBy(F.desc(is_end), F.desc("known"), F.desc("n"), "word")
+        .toPandas()
+    )
+    known_words = common["known"].to_numpy(bool)
+    numbers = np.where(known_words, SHAPES + np.arange(len(common)), -1)
     hashes = common["word"].to_numpy(np.int64, copy=True).view(np.uint64)
     order = np.argsort(hashes)
     # A value above all others keeps the table from being empty.
     found = Head(
         np.append(hashes[order], np.uint64(2**64 - 1)),
         np.append(common["n"].to_numpy(np.int64)[order], 0),
-        np.append(common["word"].map(lambda w: own.get(w, -1)).to_numpy(np.int64)[order], -1),
+        np.append(numbers[order], -1),
     )
     head = spark.sparkContext.broadcast(found)
 
-    triples = (
-        training.mapInArrow(_count_triples(head), "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
-    ).toPandas()
-    table = spark.sparkContext.broadcast(train(triples["triple"].to_numpy(np.int64), triples["n"].to_numpy(np.float64)))
-
-    # Of a class's next words, as many are taken to be unseen as its training words were seen once.
-    shapes = words.where(~F.col("word").isin([*own])).groupBy("shape")
-    unseen, inside = np.zeros(CLASSES), np.zeros(CLASSES)
-    for r in shapes.agg(F.sum("n").alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once")).collect():
-        unseen[r.shape] = (r.once + 1) / (r.n + 2)
+    # Of a shape's next words, as many are taken to be unseen as its training words were seen once.
+    totals, unseen, inside = np.zeros(SHAPES), np.ones(SHAPES), np.zeros(SHAPES)
+    by_shape = words.where(~known).groupBy("shape")
+    for r in by_shape.agg(F.sum("n").alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once")).collect():
+        totals[r.shape], unseen[r.shape] = r.n, (r.once + 1) / (r.n + 2)
         inside[r.shape] = math.log10((1 - unseen[r.shape]) / (r.n + 0.5 * r.v))
-    unseen[:SHAPES] = np.where(unseen[:SHAPES] > 0, unseen[:SHAPES], 1.0)
-    unseen[SHAPES:] = 1.0
-    for r in common.itertuples():
-        if r.word in own:
-            inside[own[r.word]] = -math.log10(r.n + 0.5)
+    # Without training rows the end still has its number.
+    own_totals = common["n"].to_numpy(np.float64)[known_words] if len(common) else np.zeros(1)
+    model = spark.sparkContext.broadcast(train(training, head, np.concatenate([totals, own_totals])))
 
     parts = texts.mapInArrow(
-        _score(head, table, inside),
-        "row long, doc_id long, held_out boolean, n_tokens long, word long, class int, times long, "
+        _score(head, model, inside),
+        "row long, doc_id long, held_out boolean, n_tokens long, word long, shape int, times long, "
         "known long, logs double, score double",
     )
     seen = F.col("n").isNotNull()
     count_log = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
-    of_class = [F.element_at(F.lit([*map(float, x)]), F.col("class") + 1) for x in (inside, np.log10(unseen))]
+    of_shape = [F.element_at(F.lit([*map(float, x)]), F.col("shape") + 1) for x in (inside, np.log10(unseen))]
     return (
         parts.join(words.select("word", "n"), "word", "left")
         .groupBy("row")
@@ -285,7 +270,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.col("known") + F.when(seen, F.col("times")).otherwise(0)).alias("n_known"),
             F.sum(F.col("logs") + F.col("times") * count_log).alias("logs"),
-            F.sum(F.col("score") + F.col("times") * F.when(seen, count_log + of_class[0]).otherwise(of_class[1])).alias("score"),
+            F.sum(F.col("score") + F.col("times") * F.when(seen, count_log + of_shape[0]).otherwise(of_shape[1])).alias("score"),
         )
         .select(
             "doc_id",
