@@ -1,10 +1,11 @@
 """Scoring text with a log-bilinear language model.
 
 The model predicts each word from the three before it. Its vocabulary holds the
-words that occur at least ``sqrt(N) / 8`` times in ``N`` training tokens, so it
-grows with the text, to at most ``8 * sqrt(N)`` words. Every other word is
-represented by its shape; within a shape, words have their share of the
-training count, some of it kept for unseen words. The two parts make a
+words that occur at least ``N ** (2/3) / 64`` times in ``N`` training tokens. It
+grows with the text, to at most ``64 * N ** (1/3)`` words: slowly enough that the
+weights which tasks exchange stay a small part of the text they read. Every
+other word is represented by its shape; within a shape, words have their share
+of the training count, some of it kept for unseen words. The two parts make a
 normalised probability for every word.
 
 Training reads every training token once, in ``ROUNDS`` rounds over different
@@ -93,7 +94,7 @@ def _before(numbers: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> np.ndarr
     return np.where(places >= start[:, None], numbers[np.maximum(places, 0)], SHAPES)
 
 
-_WEIGHTS = [f"{kind}{k}" for kind in ("weight", "slope") for k in range(WIDTH + 1)]
+_WEIGHTS = [*(f"weight{k}" for k in range(WIDTH + 1)), "slope"]
 
 
 def _learn(head, model, rate: float, turn: int):
@@ -111,7 +112,7 @@ def _learn(head, model, rate: float, turn: int):
 
         times = own.learn(texts(), rate, [turn, TaskContext.get().partitionId()])
         changed = np.flatnonzero(times)
-        values = np.hstack([own.weights[changed], own.slopes[changed]]) * times[changed, None].astype(np.float64)
+        values = np.column_stack([own.weights[changed], own.slopes[changed]]) * times[changed, None].astype(np.float64)
         columns = [pa.array(changed), pa.array(times[changed]), *(pa.array(np.ascontiguousarray(v)) for v in values.T)]
         yield pa.RecordBatch.from_arrays(columns, ["row", "times", *_WEIGHTS])
 
@@ -133,7 +134,7 @@ def train(texts: DataFrame, head, totals: np.ndarray) -> LogBilinear:
         )
         means = learned[_WEIGHTS].to_numpy() / learned[["times"]].to_numpy()
         rows = learned["row"].to_numpy()
-        model.weights[rows], model.slopes[rows] = means[:, : WIDTH + 1], means[:, WIDTH + 1 :]
+        model.weights[rows], model.slopes[rows] = means[:, :-1], means[:, -1]
         start.unpersist()
     return model
 
@@ -224,7 +225,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     # The end token comes first in the vocabulary, right after the shapes.
     is_end = F.col("word") == int(END)
-    known = is_end | (F.col("n") >= max(2.0, math.sqrt(train_tokens) / 8))
+    known = is_end | (F.col("n") >= max(2.0, train_tokens ** (2 / 3) / 64))
     common = (
         words.where(known | (F.col("n") >= HEAD_SHARE * train_tokens))
         .select("word", "n", known.alias("known"))

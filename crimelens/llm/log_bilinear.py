@@ -47,8 +47,8 @@ class LogBilinear:
             self.weights[first : first + len(logs), -1] = logs
         self.weights[self.places] = CONTEXT**-0.5
         self.weights[self.places, -1] = 1 / CONTEXT
-        # Sums of squared slopes, by which each weight's steps shrink.
-        self.slopes = np.full_like(self.weights, 1e-3)
+        # A sum of mean squared slopes for each row, by which its steps shrink.
+        self.slopes = np.full(len(self.weights), 1e-3, np.float32)
 
     def _state(self, near: np.ndarray) -> np.ndarray:
         return np.einsum("tpc,pc->tc", near, self.weights[self.places])
@@ -81,8 +81,8 @@ class LogBilinear:
         slot = np.cumsum(seen) - 1
         cells = (slot[rows] * (WIDTH + 1))[:, None] + np.arange(WIDTH + 1)
         slope = np.bincount(cells.ravel(), np.concatenate(slopes).ravel()).reshape(-1, WIDTH + 1).astype(np.float32) / BATCH
-        self.slopes[changed] += slope * slope
-        w[changed] -= np.float32(rate) * slope / np.sqrt(self.slopes[changed])
+        self.slopes[changed] += np.square(slope).mean(1)
+        w[changed] -= np.float32(rate) * slope / np.sqrt(self.slopes[changed])[:, None]
         return changed
 
     def learn(self, texts: Iterator[tuple[np.ndarray, np.ndarray]], rate: float, seed: list[int]) -> np.ndarray:
