@@ -142,6 +142,21 @@ def test_lines_that_go_equal_those_of_all_pairs(spark):
     assert (got[-3], got[-2]) == ("w\nx", "x\ny")
 
 
+def test_copied_lines_are_cut_into_the_same_chunks_anywhere(spark):
+    passage = [prose(6) for _ in range(200)]
+    rows = [(1, "\n".join(passage)), (2, "\n".join([prose(6), "", *passage[20:], prose(6)]))]
+    docs = spark.createDataFrame(rows, "row_id long, text string").withColumn("row_hash", F.lit(0))
+    chunks = {i: {(r.one, r.two) for r in line_chunks._chunks(docs).where(F.col("row_id") == i).collect()} for i in (1, 2)}
+    assert len(chunks[2]) > 5 and len(chunks[2] - chunks[1]) == 2
+
+
+def test_lines_with_equal_hashes_stay_if_their_bytes_differ(spark, monkeypatch):
+    monkeypatch.setattr(line_chunks, "_line_hash", lambda line: F.length(line).cast("long"))
+    rows = [(1, "aa\nbb\ncc"), (2, "dd\nee\nff"), (3, "aa\nbb\ncc")]
+    got = line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == dict(rows) | {3: ""}
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     items = [(k, prose(30)) for k in range(20)]
     rows = [(k, f"{prose(50)} {t.upper()}! {prose(9)}") for k, t in items] + [(100, prose(500)), (101, None), (102, "")]
