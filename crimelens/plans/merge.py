@@ -1,19 +1,19 @@
 """A stored base table that is kept current step by step, a step being a month or a batch of files.
 
-The table is stored in two parts. *Pairs* of a report and an outcome never
-change once both have arrived, so each step only adds a folder of new ones:
-its reports with all outcomes so far, and earlier reports with its outcomes.
-*Open* reports, which have no outcome yet, are the only rows that a later step
-can take away; each step stores them anew. What a step writes thus depends on
-its own files and on the number of open reports, not on the whole table.
-
-Reports and outcomes are kept in the few columns that later steps need, the
-outcomes counted by id and text. An outcome that comes before its report waits
-there.
+Each step adds its reports and its outcomes, counted by id and text, to two
+tables that are split into buckets by crime id, and the *pairs* of a report and
+an outcome that it completes to a third. Nothing stored is written again. Pairs
+never change once both have arrived; a report stands in the base table by
+itself as long as no outcome of its id is stored. An outcome that comes before
+its report waits.
+
+Joins by crime id meet bucket by bucket. So a step sends only its own rows over
+the network, not all earlier ones.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from crimelens.functions.columns import resolve_last_outcome
 from crimelens.operators.base import expand_rows, outcome_type_counts, project_columns
 from crimelens.schemas import BASE_COLUMNS, BASE_SCHEMA, SOURCE_FILE, VALID_MONTHS
-from crimelens.sources.stored_tables import read_table, write_table
+from crimelens.sources.stored_tables import write_table
 
 REPORTS = "crimeId string, districtName string, latitude double, longitude double, crimeType string, lastOutcomeCategory string"
 OUTCOMES = "crimeId string, outcomeType string, n long"
@@ -31,52 +31,80 @@ OUTCOMES = "crimeId string, outcomeType string, n long"
 
 @dataclass(frozen=True)
 class GrowingBase:
-    """The folder of a base table that grows by steps, whose names sort in the order of processing."""
+    """The folder of a base table that grows by steps, whose names sort in the order of processing.
+
+    ``buckets`` stays as it was when the first step was added.
+    """
 
     root: str
+    buckets: int = 48
 
     def folder(self, part: str, step: str) -> str:
         return f"{self.root.rstrip('/')}/{part}/step={step}"
 
-    def _steps(self, spark: SparkSession, part: str, schema: str | T.StructType) -> DataFrame:
-        fields = T.StructType.fromDDL(schema).fields if isinstance(schema, str) else schema.fields
-        full = T.StructType([*fields, T.StructField("step", T.StringType())])
-        return spark.read.schema(full).parquet(f"{self.root.rstrip('/')}/{part}")
+    def _bucketed(self, spark: SparkSession, part: str, columns: str) -> str:
+        """The name under which the session's catalog knows one of the bucketed tables."""
+        path = f"{self.root.rstrip('/')}/{part}"
+        name = f"growing_{part}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+        if not spark.catalog.tableExists(name):
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(
+                f"CREATE TABLE {name} ({columns}, step string) USING parquet PARTITIONED BY (step) "
+                f"CLUSTERED BY (crimeId) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+            )
+            # Take in the steps that an earlier session stored.
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+            spark.catalog.recoverPartitions(name)
+        return name
+
+    def _reports(self, spark: SparkSession) -> DataFrame:
+        return spark.table(self._bucketed(spark, "reports", REPORTS))
+
+    def _outcomes(self, spark: SparkSession) -> DataFrame:
+        return spark.table(self._bucketed(spark, "outcomes", OUTCOMES))
+
+    def _store(self, rows: DataFrame, table: str, step: str) -> None:
+        """Replace the rows of one step, with one file for each bucket."""
+        spark = rows.sparkSession
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (step = '{step}') SELECT * FROM {{rows}}",
+            rows=rows.repartition(self.buckets, "crimeId"),
+        )
 
     def read(self, spark: SparkSession, step: str) -> DataFrame:
         """The base table as it was after ``step``."""
-        pairs = self._steps(spark, "pairs", BASE_SCHEMA).where(F.col("step") <= step).select(*BASE_COLUMNS)
-        return pairs.unionByName(read_table(spark, self.folder("open", step), BASE_SCHEMA))
+        schema = T.StructType([*BASE_SCHEMA.fields, T.StructField("step", T.StringType())])
+        so_far = F.col("step") <= step
+        pairs = spark.read.schema(schema).parquet(f"{self.root.rstrip('/')}/pairs").where(so_far)
+        still_open = self._reports(spark).where(so_far).join(self._outcomes(spark).where(so_far), "crimeId", "left_anti")
+        return pairs.select(*BASE_COLUMNS).unionByName(
+            still_open.withColumnRenamed("lastOutcomeCategory", "lastOutcome").select(*BASE_COLUMNS)
+        )
 
     def add(
         self, street: DataFrame, outcomes: DataFrame, step: str, previous: str | None, path_col: str = SOURCE_FILE
     ) -> DataFrame:
         """Merge the rows of one step and return the base table after it.
 
-        ``previous`` names the step before, if there is one. Every folder of
-        the step is replaced, so processing it again changes nothing, also
+        ``previous`` names the step before, if there is one. What the step
+        stored before is replaced, so processing it again changes nothing, also
         after a stop partway.
         """
         spark = street.sparkSession
-        write_table(project_columns(street, path_col), self.folder("reports", step))
-        write_table(outcome_type_counts(outcomes), self.folder("outcomes", step))
-
-        reports = self._steps(spark, "reports", REPORTS)
-        told = self._steps(spark, "outcomes", OUTCOMES)
-        new_reports, earlier = (reports.where(when).drop("step") for when in (F.col("step") == step, F.col("step") < step))
-        new_outcomes = told.where(F.col("step") == step).drop("step")
-        so_far = told.where(F.col("step") <= step).drop("step")
+        self._store(project_columns(street, path_col), self._bucketed(spark, "reports", REPORTS), step)
+        self._store(outcome_type_counts(outcomes), self._bucketed(spark, "outcomes", OUTCOMES), step)
 
-        pairs = new_reports.join(so_far, "crimeId").unionByName(earlier.join(new_outcomes, "crimeId"))
+        reports, told = self._reports(spark), self._outcomes(spark)
+        new, so_far = F.col("step") == step, F.col("step") <= step
+        pairs = reports.where(new).drop("step").join(told.where(so_far).drop("step"), "crimeId")
+        if previous is not None:
+            earlier = reports.where(F.col("step") <= previous).drop("step")
+            # Only the new outcomes, which are few, are held in memory; the earlier reports need no sorting.
+            pairs = pairs.unionByName(earlier.join(told.where(new).drop("step").hint("shuffle_hash"), "crimeId"))
         last = resolve_last_outcome("outcomeType", "lastOutcomeCategory").alias("lastOutcome")
         rows = pairs.select(*BASE_COLUMNS[:-1], last, F.col("n").alias("rows"))
         write_table(expand_rows(rows).select(*BASE_COLUMNS), self.folder("pairs", step))
-
-        still_open = new_reports.join(so_far, "crimeId", "left_anti").withColumnRenamed("lastOutcomeCategory", "lastOutcome")
-        if previous is not None:
-            before = read_table(spark, self.folder("open", previous), BASE_SCHEMA)
-            still_open = still_open.unionByName(before.join(new_outcomes, "crimeId", "left_anti"))
-        write_table(still_open.select(*BASE_COLUMNS), self.folder("open", step))
         return self.read(spark, step)
 
 

@@ -59,8 +59,8 @@ def _previous_step(spark: SparkSession, base: GrowingBase, step: str) -> str | N
     """The newest step that an earlier batch completed, if any."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    # A step's open reports are stored last.
-    root = jvm.org.apache.hadoop.fs.Path(base.folder("open", step)).getParent()
+    # A step's pairs are stored last.
+    root = jvm.org.apache.hadoop.fs.Path(base.folder("pairs", step)).getParent()
     fs = root.getFileSystem(conf)
     if not fs.exists(root):
         return None

@@ -59,3 +59,19 @@ def test_outcomes_before_after_and_with_their_report(spark):
         previous = month
     # Earlier states can still be read.
     assert _rows(growing.read(spark, "2018-08").select("crimeId", "lastOutcome")) == after[1]
+
+
+def test_stored_steps_are_joined_without_sending_them_again(spark):
+    street = "crimeId string, latitude double, longitude double, crimeType string, lastOutcomeCategory string, sourceFile string"
+    reports = spark.createDataFrame([("a", 51.0, 1.0, "theft", "open", "2018-07/2018-07-kent-street.csv")], street)
+    told = spark.createDataFrame([("b", "lost")], "crimeId string, outcomeType string")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        merged = merge.GrowingBase(tempfile.mkdtemp(prefix="crimelens-merge-"), buckets=2).add(reports, told, "2018-07", None)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "Join" in plan and "Exchange" not in plan
+    assert merged.count() == 1
