@@ -60,14 +60,17 @@ def crimes_near_point(street: DataFrame, lat: float = 51.49, lon: float = -0.11,
 def near_repeat_pairs(street: DataFrame, radius_m: float = 200.0) -> DataFrame:
     """Pairs of distinct crimes of the same type and month within ``radius_m``.
 
-    Points are bucketed into cells of at least ``radius_m`` on each side
-    (longitude cells widen with latitude). Each point is joined with points of
-    its own and the eight neighbouring cells of the same month and type, so
-    candidate pairs never leave a 3x3 block of cells. Repeated rows of one
-    crime at one place are collapsed before the join.
+    Places are bucketed into cells of at least twice ``radius_m`` on each side
+    (longitude cells widen with latitude). Each place is sent to its own cell
+    and to those to the east and in the next band north that lie within reach,
+    so every two near places meet once, and few places are sent more than once.
+    Repeated rows of one crime at one place are collapsed before the join. A
+    crime with several places brings all of them, so a pair is reported where
+    its closest places meet and pairs need no grouping.
     """
-    cell_deg = math.degrees(radius_m / EARTH_RADIUS_M) * 1.001
-    points = (
+    reach = math.degrees(radius_m / EARTH_RADIUS_M) * 1.001
+    cell_deg = 2 * reach
+    crimes = (
         filter_null_ids(street)
         .where(
             is_valid_month("month")
@@ -76,58 +79,70 @@ def near_repeat_pairs(street: DataFrame, radius_m: float = 200.0) -> DataFrame:
             & F.col("longitude").isNotNull()
             & ~((F.col("latitude") == 0.0) & (F.col("longitude") == 0.0))
         )
-        .select("crimeId", "month", "crimeType", "latitude", "longitude")
-        .distinct()
+        # Adding 0.0 makes -0.0 the same place as 0.0.
+        .groupBy("crimeId", "month", "crimeType")
+        .agg(F.collect_set(F.struct((F.col("latitude") + 0.0).alias("lat"), (F.col("longitude") + 0.0).alias("lon"))).alias("places"))
     )
+
     # Longitude cells widen with 1/cos of the band's pole-ward edge (one band
-    # further out), so within any band a cell is never narrower than the
+    # further out), so within any band a cell is never narrower than twice the
     # radius, also for points of the neighbouring band.
     def lon_width(cy):
         edge = F.greatest(F.abs(cy * cell_deg), F.abs((cy + 1) * cell_deg)) + cell_deg
         return F.lit(cell_deg) / F.greatest(F.cos(F.radians(F.least(edge, F.lit(89.9)))), F.lit(1e-6))
 
-    band = F.floor(F.col("latitude") / F.lit(cell_deg)).cast("long")
-    cells = points.withColumn("cy", band).withColumn(
-        "cx", F.floor(F.col("longitude") / lon_width(F.col("cy"))).cast("long")
+    def cell(degrees, width):
+        return F.floor(degrees / width).cast("long")
+
+    several = F.when(F.size("places") > 1, F.col("places"))
+    cells = (
+        crimes.select("month", "crimeType", "crimeId", several.alias("places"), F.posexplode("places").alias("n", "at"))
+        .select("month", "crimeType", "at.lat", "at.lon", F.struct("crimeId", "places", "n", "at").alias("crime"))
+        .withColumn("cy", cell(F.col("lat"), F.lit(cell_deg)))
+        .withColumn("cx", cell(F.col("lon"), lon_width(F.col("cy"))))
+    )
+    probes = cells.withColumnsRenamed({"cy": "ownY", "cx": "ownX", "crime": "other"}).withColumn(
+        "cy", F.explode(F.sequence("ownY", cell(F.col("lat") + reach, F.lit(cell_deg))))
     )
-    # Each point probes the three bands around its own and, in each, the
-    # cells its longitude range touches (at most three).
-    probes = cells.select(
-        F.col("crimeId").alias("idA"),
-        "month",
-        "crimeType",
-        F.col("latitude").alias("latA"),
-        F.col("longitude").alias("lonA"),
-        F.col("cy").alias("_own"),
-        F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_dy"),
-    ).select("*", (F.col("_own") + F.col("_dy")).alias("cy")).drop("_own", "_dy")
     width = lon_width(F.col("cy"))
-    probes = probes.withColumn(
-        "cx",
-        F.explode(
-            F.sequence(
-                F.floor((F.col("lonA") - width) / width).cast("long"),
-                F.floor((F.col("lonA") + width) / width).cast("long"),
+    west = F.when(F.col("cy") == F.col("ownY"), F.col("ownX")).otherwise(cell(F.col("lon") - width / 2, width))
+    probes = probes.withColumn("cx", F.explode(F.sequence(west, cell(F.col("lon") + width / 2, width))))
+    at_home = (F.col("cy") == F.col("ownY")) & (F.col("cx") == F.col("ownX"))
+    probes = probes.select("month", "crimeType", "cy", "cx", "other", at_home.alias("atHome"))
+
+    def distance(a, b):
+        return haversine_m(a["lat"], a["lon"], b["lat"], b["lon"])
+
+    ordered = F.col("other.crimeId") < F.col("crime.crimeId")
+    met = (
+        probes.join(cells.select("month", "crimeType", "cy", "cx", "crime"), ["month", "crimeType", "cy", "cx"])
+        # Two places of one cell meet twice there, once from each side.
+        .where(ordered | (~F.col("atHome") & (F.col("other.crimeId") != F.col("crime.crimeId"))))
+        .where(distance(F.col("other.at"), F.col("crime.at")) <= radius_m)
+        .select(
+            "month",
+            "crimeType",
+            F.when(ordered, F.col("other")).otherwise(F.col("crime")).alias("a"),
+            F.when(ordered, F.col("crime")).otherwise(F.col("other")).alias("b"),
+        )
+    )
+    places = [F.coalesce(f"{side}.places", F.array(f"{side}.at")) for side in "ab"]
+    closest = F.array_min(
+        F.flatten(
+            F.transform(
+                places[0],
+                lambda p, i: F.transform(places[1], lambda q, j: F.struct(distance(p, q).alias("d"), i.alias("i"), j.alias("j"))),
             )
-        ),
+        )
     )
-    targets = cells.select(
-        F.col("crimeId").alias("idB"),
+    # A crime with one place has it at number 0.
+    here = (closest["i"] == F.col("a.n")) & (closest["j"] == F.col("b.n"))
+    return met.where((F.col("a.places").isNull() & F.col("b.places").isNull()) | here).select(
+        F.col("a.crimeId").alias("crimeIdA"),
+        F.col("b.crimeId").alias("crimeIdB"),
         "month",
         "crimeType",
-        F.col("latitude").alias("latB"),
-        F.col("longitude").alias("lonB"),
-        "cy",
-        "cx",
-    )
-    d = haversine_m("latA", "lonA", "latB", "lonB")
-    return (
-        probes.join(targets, ["month", "crimeType", "cy", "cx"])
-        .where(F.col("idA") < F.col("idB"))
-        .select("idA", "idB", "month", "crimeType", d.alias("d"))
-        .where(F.col("d") <= radius_m)
-        .groupBy(F.col("idA").alias("crimeIdA"), F.col("idB").alias("crimeIdB"), "month", "crimeType")
-        .agg(F.min("d").alias("distanceM"))
+        distance(F.col("a.at"), F.col("b.at")).alias("distanceM"),
     )
 
 

@@ -14,7 +14,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crimelens.operators import base, kpis
+from crimelens.operators import base, kpis, spatial
 from crimelens.operators.ranking import with_positions
 from crimelens.plans import reports
 from crimelens.schemas import OUTCOMES_TABLE_SCHEMA, STREET_TABLE_SCHEMA
@@ -196,3 +196,14 @@ def test_radius_search_prunes_by_bounding_box(spark, small_dir):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = plan[plan.index("PushedFilters"):]
     assert "GreaterThanOrEqual(latitude," in pushed and "LessThanOrEqual(longitude," in pushed
+
+
+def test_near_pairs_are_not_grouped_after_they_met(spark):
+    """Crime b has two places near a, one in another cell; only the closest counts."""
+    street = "crimeId string, month string, crimeType string, latitude double, longitude double"
+    rows = [("a", 51.0, 1.0), ("b", 51.0015, 1.0), ("b", 51.0005, 1.0), ("b", 50.999, 1.0), ("c", 51.01, 1.0)]
+    pairs = spatial.near_repeat_pairs(spark.createDataFrame([(i, "2018-07", "theft", *at) for i, *at in rows], street))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("Join")]
+    [pair] = pairs.collect()
+    assert (pair.crimeIdA, pair.crimeIdB) == ("a", "b") and 55 < pair.distanceM < 56
