@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimelens.functions.columns import file_month
-from crimelens.operators.base import BASE_TABLE_SQL, build_base_table, expand_rows, filter_null_ids, weighted_base
+from crimelens.functions.columns import district_from_path, file_month, resolve_last_outcome
+from crimelens.operators.base import BASE_TABLE_SQL, build_base_table, expand_rows, filter_null_ids
 from crimelens.plans.publish import PublishedPaths, store_with_kpis
 from crimelens.schemas import BASE_COLUMNS, BASE_SCHEMA, SOURCE_FILE
 from crimelens.session import work_folder
@@ -62,14 +62,33 @@ def change_feed(street: DataFrame, outcomes: DataFrame, new_month: str) -> DataF
     """
     earlier = file_month(SOURCE_FILE) < F.lit(new_month)
     touched = mentioned_ids(street.where(~earlier), outcomes.where(~earlier))
-    street, outcomes = (rows.join(touched, "crimeId", "left_semi") for rows in (street, outcomes))
-    none = F.lit(0).cast("long")
-    before = weighted_base(street.where(earlier), outcomes.where(earlier)).select(
-        *BASE_COLUMNS, F.col("rows").alias("previousCopies"), none.alias("currentCopies")
+    # Both versions come from one pass: every row counts for the current one, earlier rows also for the previous one.
+    reports = filter_null_ids(street).withColumn("known", earlier)
+    reports = reports.select("crimeId", "latitude", "longitude", "crimeType", "lastOutcomeCategory", "known", district_from_path(SOURCE_FILE).alias("districtName"))
+    told = (
+        filter_null_ids(outcomes)
+        .select("crimeId", "outcomeType", earlier.cast("long").alias("known"))
+        .join(touched, "crimeId", "left_semi")
+        .groupBy("crimeId", "outcomeType")
+        .agg(F.sum("known").alias("before"), F.count(F.lit(1)).alias("now"))
+        .groupBy("crimeId")
+        .agg(F.collect_list(F.struct("outcomeType", "before", "now")).alias("told"), F.sum("before").alias("toldBefore"))
     )
-    after = weighted_base(street, outcomes).select(*BASE_COLUMNS, none.alias("previousCopies"), F.col("rows").alias("currentCopies"))
-    copies = before.union(after).groupBy(*BASE_COLUMNS).agg(
-        F.sum("previousCopies").alias("previousCopies"), F.sum("currentCopies").alias("currentCopies")
+    # A report stands by itself in a version without outcomes of its id.
+    alone = F.struct(
+        F.lit(None).cast("string").alias("outcomeType"),
+        (F.coalesce("toldBefore", F.lit(0)) == 0).cast("long").alias("before"),
+        F.col("told").isNull().cast("long").alias("now"),
+    )
+    rows = (
+        reports.join(touched, "crimeId", "left_semi")
+        .join(told, "crimeId", "left")
+        .withColumn("outcome", F.explode(F.concat(F.array(alone), F.coalesce("told", F.array().cast("array<struct<outcomeType:string,before:bigint,now:bigint>>")))))
+        .withColumn("lastOutcome", resolve_last_outcome("outcome.outcomeType", "lastOutcomeCategory"))
+    )
+    copies = rows.groupBy(*BASE_COLUMNS).agg(
+        F.sum(F.when(F.col("known"), F.col("outcome.before")).otherwise(0)).alias("previousCopies"),
+        F.sum("outcome.now").alias("currentCopies"),
     )
     return copies.where("previousCopies != currentCopies")
 

@@ -13,6 +13,7 @@ from crimelens.operators import base, cases, kpis, release
 from crimelens.plans import publish, reconcile, register, revisions
 from crimelens.schemas import OUTCOMES_TABLE_SCHEMA, STREET_TABLE_SCHEMA
 from crimelens.session import work_folder
+from crimelens.sources import tables as source_tables
 from crimelens.sources.stored_tables import read_table
 
 
@@ -181,3 +182,9 @@ def test_jobs_on_empty_tables(spark, tables):
     assert [job(*empty).count() for job in [*jobs, cases.crime_case_documents]] == [0] * 5
     assert release.anonymous_area_counts(empty[0]).count() == 0
     assert kpis.different_crimes(empty[0]).count() == 0
+
+
+def test_change_feed_reads_the_reports_once_for_both_versions(spark, small_dir):
+    street, outcomes = source_tables.street_reports(spark, small_dir), source_tables.crime_outcomes(spark, small_dir)
+    plan = revisions.change_feed(street, outcomes, new_month="2019-09")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lastOutcomeCategory#") and len([line for line in plan.splitlines() if "Relation" in line and "LSOAname" in line]) == 2
