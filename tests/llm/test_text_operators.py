@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -25,6 +26,7 @@ from crimelens.llm import (
     packing,
     page_text,
     repeated_text,
+    tables,
     toxicity,
 )
 
@@ -357,3 +359,20 @@ def test_empty_tables_give_empty_results(spark):
     assert repeated_text.remove_repeats(docs).isEmpty() and near_duplicates.near_duplicates(docs).isEmpty()
     assert fingerprints.fingerprint_documents(docs).isEmpty() and line_chunks.remove_repeated_chunks(docs).isEmpty()
     assert language_model.score_documents(docs, F.lit(False)).isEmpty()
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        names = (files.apply(i).getName() for i in range(files.size()))
+        return {name for name in names if name.startswith("shuffle_")}
+
+    before = shuffled()
+    rows = tables.stored(spark.range(1000).repartition(4, "id"), "numbers")
+    deadline = time.monotonic() + 20
+    while not shuffled() <= before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffled() <= before
+    assert rows.count() == 1000
