@@ -31,6 +31,8 @@ RUNTIME_OPTIONS = {
     # on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Counting the rows of the state costs a look-up before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -80,6 +80,15 @@ def test_dedup_keeps_each_distinct_row_once(spark, folders):
     assert got == Counter({"Open": 1, "Closed": 1})
 
 
+def test_dedup_looks_each_row_up_once(spark, folders):
+    street = Incoming(spark, STREET_TABLE_SCHEMA)
+    street.land([_street(f"{n}", "2018-07", "kent") for n in range(100)], "m1")
+    query = jobs.stream_dedup_street_rows(street.stream(), folders("dedup"), folders("checkpoint"))
+    query.awaitTermination()
+    (state,) = next(p for p in query.recentProgress if p["numInputRows"])["stateOperators"]
+    assert state["customMetrics"]["rocksdbGetCount"] == 100
+
+
 def test_stream_join_waits_for_late_outcomes(spark, folders):
     street = Incoming(spark, STREET_TABLE_SCHEMA)
     outcomes = Incoming(spark, OUTCOMES_TABLE_SCHEMA)
