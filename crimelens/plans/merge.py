@@ -13,9 +13,6 @@ the network, not all earlier ones.
 
 from __future__ import annotations
 
-import hashlib
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,40 +20,15 @@ from pyspark.sql import types as T
 from crimelens.functions.columns import resolve_last_outcome
 from crimelens.operators.base import expand_rows, outcome_type_counts, project_columns
 from crimelens.schemas import BASE_COLUMNS, BASE_SCHEMA, SOURCE_FILE, VALID_MONTHS
+from crimelens.sources.bucketed_steps import BucketedSteps
 from crimelens.sources.stored_tables import write_table
 
 REPORTS = "crimeId string, districtName string, latitude double, longitude double, crimeType string, lastOutcomeCategory string"
 OUTCOMES = "crimeId string, outcomeType string, n long"
 
 
-@dataclass(frozen=True)
-class GrowingBase:
-    """The folder of a base table that grows by steps, whose names sort in the order of processing.
-
-    ``buckets`` stays as it was when the first step was added.
-    """
-
-    root: str
-    buckets: int = 48
-
-    def folder(self, part: str, step: str) -> str:
-        return f"{self.root.rstrip('/')}/{part}/step={step}"
-
-    def _bucketed(self, spark: SparkSession, part: str, columns: str) -> str:
-        """The name under which the session's catalog knows one of the bucketed tables."""
-        path = f"{self.root.rstrip('/')}/{part}"
-        name = f"growing_{part}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
-        if not spark.catalog.tableExists(name):
-            location = path.replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(
-                f"CREATE TABLE {name} ({columns}, step string) USING parquet PARTITIONED BY (step) "
-                f"CLUSTERED BY (crimeId) INTO {self.buckets} BUCKETS LOCATION '{location}'"
-            )
-            # Take in the steps that an earlier session stored.
-            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
-            spark.catalog.recoverPartitions(name)
-        return name
+class GrowingBase(BucketedSteps):
+    """The folder of a base table that grows by steps, whose names sort in the order of processing."""
 
     def _reports(self, spark: SparkSession) -> DataFrame:
         return spark.table(self._bucketed(spark, "reports", REPORTS))
@@ -64,14 +36,6 @@ class GrowingBase:
     def _outcomes(self, spark: SparkSession) -> DataFrame:
         return spark.table(self._bucketed(spark, "outcomes", OUTCOMES))
 
-    def _store(self, rows: DataFrame, table: str, step: str) -> None:
-        """Replace the rows of one step, with one file for each bucket."""
-        spark = rows.sparkSession
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (step = '{step}') SELECT * FROM {{rows}}",
-            rows=rows.repartition(self.buckets, "crimeId"),
-        )
-
     def read(self, spark: SparkSession, step: str) -> DataFrame:
         """The base table as it was after ``step``."""
         schema = T.StructType([*BASE_SCHEMA.fields, T.StructField("step", T.StringType())])

@@ -27,7 +27,7 @@ RUNTIME_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Let a selective join side prune the other side's scan at run time.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
-    # Keep streaming state (join buffers, dedup keys, aggregates) in RocksDB
+    # Keep streaming state (dedup keys, aggregates) in RocksDB
     # on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crimelens.plans.merge import GrowingBase
 from crimelens.plans.publish import PublishedPaths, store_with_kpis
 from crimelens.schemas import OUTCOME_COLUMNS, SOURCE_FILE, STREET_COLUMNS
+from crimelens.sources.bucketed_steps import batch_step
 
 
 @dataclass(frozen=True)
@@ -50,11 +51,6 @@ def _tagged(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     return s.unionByName(o, allowMissingColumns=True)
 
 
-def _step(batch_id: int) -> str:
-    """A batch's step name; all are equally long and start with a letter, so that they sort as text."""
-    return f"b{batch_id:012d}"
-
-
 def _previous_step(spark: SparkSession, base: GrowingBase, step: str) -> str | None:
     """The newest step that an earlier batch completed, if any."""
     jvm = spark.sparkContext._jvm
@@ -74,7 +70,7 @@ def _previous_step(spark: SparkSession, base: GrowingBase, step: str) -> str | N
 
 def publish_batch(spark: SparkSession, folders: IngestFolders, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of new street and outcome rows into the published tables."""
-    base, step = folders.growing, _step(batch_id)
+    base, step = folders.growing, batch_step(batch_id)
     street, outcomes = (batch.where(F.col("kind") == kind) for kind in ("street", "outcome"))
     batch.persist()
     try:

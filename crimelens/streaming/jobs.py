@@ -29,11 +29,13 @@ from pyspark.sql.types import StructType
 
 from crimelens.functions.columns import district_from_path, file_month, has_id, is_valid_month, month_number
 from crimelens.operators.quality import validate_street_rows
-from crimelens.schemas import BASE_COLUMNS, SOURCE_FILE, STREET_COLUMNS
+from crimelens.schemas import SOURCE_FILE, STREET_COLUMNS
+from crimelens.streaming.waiting import WaitingRows
 
 # Outcomes may be filed up to fifteen months after their report; 470 days
 # covers fifteen calendar months.
-OUTCOME_HORIZON = "470 days"
+OUTCOME_HORIZON_DAYS = 470
+OUTCOME_HORIZON = f"{OUTCOME_HORIZON_DAYS} days"
 
 
 def with_event_time(rows: DataFrame, path_col: str = SOURCE_FILE) -> DataFrame:
@@ -250,57 +252,37 @@ def stream_base_rows(
     street: DataFrame, outcomes: DataFrame, path: str, checkpoint: str, path_col: str = SOURCE_FILE,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """The base table built continuously by a stream-stream left outer join.
+    """The base table built continuously by a left outer join of the two streams.
 
-    Reports and outcomes are held in join state for ``OUTCOME_HORIZON`` of
-    event time on either side, so an outcome filed up to fifteen months after
-    (or a re-issued report filed after) its partner still pairs. Files may
-    land in any order within that time. A report is emitted without an outcome
-    only when the watermark shows that no outcome can still arrive. Rows are
-    appended to a Parquet table.
+    Reports and outcomes are held for ``OUTCOME_HORIZON`` of event time on
+    either side, so an outcome filed up to fifteen months after (or a re-issued
+    report filed after) its partner still pairs. Files may land in any order
+    within that time. A report is emitted without an outcome only when no
+    outcome can still arrive. Rows are appended to a Parquet table, each
+    micro-batch in its own ``batchId`` partition. The held rows lie in tables
+    in the checkpoint folder (``crimelens/streaming/waiting.py``).
 
     Rows from folders that are no month, and rows more than the horizon older
     than the newest file, cannot take part. ``stream_set_aside`` keeps them,
     and ``crimelens.plans.revisions.rebuild_crimes`` puts them in.
     """
-    # The id filters sit above the watermarks as single expressions over the
-    # event-time column, which the optimizer does not push below a watermark:
-    # every arriving row, even one without an id, advances the watermark.
-    s = (
-        with_event_time(street, path_col)
-        .select(
-            F.col("crimeId").alias("sId"),
-            district_from_path(path_col).alias("districtName"),
-            "latitude",
-            "longitude",
-            "crimeType",
-            "lastOutcomeCategory",
-            F.col("eventTime").alias("sTime"),
-        )
-        .withWatermark("sTime", OUTCOME_HORIZON)
-        .where(F.when(F.col("sTime").isNotNull(), has_id("sId")).otherwise(F.lit(False)))
-    )
-    o = (
-        with_event_time(outcomes)
-        .select(F.col("crimeId").alias("oId"), "outcomeType", F.col("eventTime").alias("oTime"))
-        .withWatermark("oTime", OUTCOME_HORIZON)
-        .where(F.when(F.col("oTime").isNotNull(), has_id("oId")).otherwise(F.lit(False)))
-    )
-    cond = (
-        (F.col("sId") == F.col("oId"))
-        & (F.col("oTime") >= F.col("sTime") - F.expr(f"INTERVAL {OUTCOME_HORIZON}"))
-        & (F.col("oTime") <= F.col("sTime") + F.expr(f"INTERVAL {OUTCOME_HORIZON}"))
+    day = F.unix_date(F.col("eventTime").cast("date")).alias("day")
+    s = with_event_time(street, path_col).select(
+        F.lit("street").alias("kind"), "crimeId", district_from_path(path_col).alias("districtName"),
+        "latitude", "longitude", "crimeType", "lastOutcomeCategory", day,
     )
-    joined = s.join(o, cond, "leftOuter").select(
-        F.col("sId").alias("crimeId"),
-        "districtName",
-        "latitude",
-        "longitude",
-        "crimeType",
-        F.coalesce(F.col("outcomeType"), F.col("lastOutcomeCategory")).alias("lastOutcome"),
-    )
-    return _start(joined.select(*BASE_COLUMNS), checkpoint, "append", path=path, available_now=available_now)
+    o = with_event_time(outcomes).select(F.lit("outcome").alias("kind"), "crimeId", "outcomeType", day)
+    waiting = WaitingRows(f"{checkpoint}/rows")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            upsert_batch(waiting.add(batch, batch_id, OUTCOME_HORIZON_DAYS), batch_id, path)
+        finally:
+            batch.unpersist()
 
+    rows = s.unionByName(o, allowMissingColumns=True)
+    return _start(rows, f"{checkpoint}/progress", "append", sink, available_now=available_now)
 
 
 def stream_set_aside(rows: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -309,7 +291,7 @@ def stream_set_aside(rows: DataFrame, path: str, checkpoint: str, available_now:
     Run it beside the join, once for each of its two inputs. A row is set
     aside when its file month lies more than ``OUTCOME_HORIZON`` before the
     newest one seen up to then, its own micro-batch included. This covers all
-    rows that the join's watermark drops, and may take in a few more.
+    rows that the join leaves out, and may take in a few more.
     """
     newest = F.max(F.coalesce("eventTime", F.lit("0001-01-01").cast("timestamp"))).alias("newest")
 

@@ -17,6 +17,7 @@ from crimelens.operators.base import build_base_table
 from crimelens.plans import revisions
 from crimelens.schemas import BASE_SCHEMA, OUTCOMES_TABLE_SCHEMA, STREET_TABLE_SCHEMA
 from crimelens.streaming import jobs
+from crimelens.streaming.waiting import WaitingRows
 
 
 def _street(cid, month, district, ctype="Drugs", status="Open", file_month=None):
@@ -137,6 +138,40 @@ def test_stream_join_loses_no_late_or_undated_file(spark, folders):
     assert Counter(map(tuple, whole.collect())) == want
 
 
+def test_stream_join_keeps_its_rows_in_tables_not_in_operator_state(spark, folders):
+    street = Incoming(spark, STREET_TABLE_SCHEMA)
+    outcomes = Incoming(spark, OUTCOMES_TABLE_SCHEMA)
+    street.land([_street("a", "2018-07", "kent")], "m1")
+    outcomes.land([_outcome("a", "2018-07", "Fined")], "m1")
+    query = jobs.stream_base_rows(street.stream(), outcomes.stream(), folders("base"), folders("checkpoint"))
+    query.awaitTermination()
+    assert all(not p["stateOperators"] for p in query.recentProgress)
+
+
+def test_waiting_rows_are_released_once_and_again_when_a_batch_is_repeated(spark, folders):
+    waiting = WaitingRows(folders("waiting"))
+    schema = (
+        "kind string, crimeId string, districtName string, latitude double, longitude double, crimeType string, "
+        "lastOutcomeCategory string, outcomeType string, day int"
+    )
+
+    def add(batch_id, *rows):
+        batch = spark.createDataFrame(
+            [(kind, cid, "kent", 51.0, 0.5, "Drugs", "Open", told, day) for kind, cid, told, day in rows], schema
+        )
+        return Counter((r.crimeId, r.lastOutcome) for r in waiting.add(batch, batch_id, 10).collect())
+
+    assert add(0, ("street", "a", None, 100), ("street", "b", None, 100), ("outcome", "a", "Fined", 100)) == {("a", "Fined"): 1}
+    # The same outcome twice, for a report within ten days and for one that is older.
+    late = [("outcome", "b", "Warned", 110), ("outcome", "b", "Warned", 110), ("outcome", "a", "Charged", 111)]
+    assert add(1, *late) == {("b", "Warned"): 2}
+    assert add(1, *late) == {("b", "Warned"): 2}
+    assert add(2, ("street", "c", None, 115), ("outcome", "", None, 200), ("street", "", None, 200)) == {}
+    for _ in range(2):
+        assert add(3, ("outcome", "c", "Too late", 120)) == {("c", "Open"): 1}
+    assert add(4, ("outcome", "", None, 300)) == {}
+
+
 def test_monthly_counts_divert_late_rows(spark, folders):
     street = Incoming(spark, STREET_TABLE_SCHEMA)
     street.land(
