@@ -207,3 +207,22 @@ def test_near_pairs_are_not_grouped_after_they_met(spark):
     assert "Aggregate" not in plan[: plan.index("Join")]
     [pair] = pairs.collect()
     assert (pair.crimeIdA, pair.crimeIdB) == ("a", "b") and 55 < pair.distanceM < 56
+
+
+def test_near_pairs_work_out_distances_only_where_needed(spark):
+    """What stands twice in a join condition is worked out for every two crimes of a cell."""
+    street = "crimeId string, month string, crimeType string, latitude double, longitude double"
+    plan = _plan(spatial.near_repeat_pairs(spark.createDataFrame([], street)))
+    [join] = [line for line in plan.splitlines() if "Join" in line]
+    assert join.count("array_min(") == 1
+    assert join.count("ASIN(") == 2  # of this meeting, and of all places of two crimes
+
+
+def test_near_pairs_of_crimes_with_the_same_places_come_once(spark):
+    """Crimes a and b share two near places and c is at one of them, in a row that came twice; rows without an id or a place do not count."""
+    street = "crimeId string, month string, crimeType string, latitude double, longitude double"
+    here, there = (51.0, 1.0), (51.001, 1.0)
+    rows = [("a", *here), ("b", *there), ("a", *there), ("b", *here), ("c", *there), ("c", *there)]
+    rows += [(None, *here), ("", *here), ("d", None, 1.0), ("e", 0.0, 0.0), ("f", 0.0, 0.0)]
+    pairs = spatial.near_repeat_pairs(spark.createDataFrame([(i, "2018-07", "theft", *at) for i, *at in rows], street))
+    assert sorted((p.crimeIdA, p.crimeIdB, p.distanceM) for p in pairs.collect()) == [("a", "b", 0.0), ("a", "c", 0.0), ("b", "c", 0.0)]
