@@ -1,9 +1,9 @@
 """The batch job that publishes the base table and its three KPI tables.
 
 ``publish_crime_tables`` builds the base table once and stores it, then
-derives the KPIs from the *stored* base table: each KPI reads only the one
-column it groups by, and the distinct type list is read off the small
-type-count table instead of scanning the base table again. Every store
+derives the KPIs from the *stored* base table: one scan of two columns counts
+its rows by district and crime type, both rankings are sums of these counts, and
+the distinct type list is read off the small type-count table. Every store
 replaces its table completely, so a rerun (also after a stop partway
 through) leaves exactly the four tables of the last complete run.
 """
@@ -62,11 +62,13 @@ def store_with_kpis(spark: SparkSession, rows: DataFrame, paths: PublishedPaths)
     write_table(rows, paths.base)
     base = read_table(spark, paths.base, BASE_SCHEMA)
 
-    by_district = base.groupBy("districtName").agg(F.count(F.lit(1)).alias("count"))
-    write_table(by_district, paths.crimes_by_district)
-
-    by_type = base.groupBy("crimeType").agg(F.count(F.lit(1)).alias("count"))
-    write_table(by_type, paths.crimes_by_crime_type)
+    # At most one row for each district and crime type, however large the base table is.
+    counts = base.groupBy("districtName", "crimeType").agg(F.count(F.lit(1)).alias("count")).persist()
+    try:
+        for column, path in (("districtName", paths.crimes_by_district), ("crimeType", paths.crimes_by_crime_type)):
+            write_table(counts.groupBy(column).agg(F.sum("count").alias("count")), path)
+    finally:
+        counts.unpersist()
 
     types = read_table(spark, paths.crimes_by_crime_type, CRIMES_BY_CRIME_TYPE_SCHEMA).select("crimeType")
     write_table(types, paths.different_crimes)

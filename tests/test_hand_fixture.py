@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crimelens.operators import base, kpis
 from crimelens.plans import publish, reports
-from crimelens.schemas import BASE_COLUMNS
+from crimelens.schemas import BASE_COLUMNS, BASE_SCHEMA
 from crimelens.session import work_folder
 from crimelens.sources.csv_files import read_outcomes_csv, read_street_csv, with_source_file
 from crimelens.sources.stored_tables import TableNotFoundError, read_table
@@ -234,3 +234,23 @@ def test_data_document_holds_the_rows_asked_for(spark, inputs):
         reports.data_document(spark, paths.base, -1)
     with pytest.raises(TableNotFoundError, match="not-stored"):
         reports.data_document(spark, f"{paths.base}-not-stored", 3)
+
+
+def test_published_rankings_share_one_scan_of_the_base_table(spark, tmp_path, monkeypatch):
+    rows = [("a", "kent", "Drugs"), ("b", "kent", None), ("b", "kent", None), ("c", "", "Drugs"), ("d", None, "Robbery")]
+    counted = spark.createDataFrame([(i, d, 51.0, 0.5, kind, "Open") for i, d, kind in rows], BASE_SCHEMA)
+    plans, write = {}, publish.write_table
+
+    def noted(df, path):
+        plans[path] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, path)
+
+    monkeypatch.setattr(publish, "write_table", noted)
+    paths = publish.PublishedPaths.under(str(tmp_path))
+    publish.store_with_kpis(spark, counted, paths)
+    rankings = paths.crimes_by_district, paths.crimes_by_crime_type
+    assert all("InMemoryTableScan" in plans[path] for path in rankings)
+    by_district, by_type = ({tuple(r) for r in spark.read.parquet(path).collect()} for path in rankings)
+    assert by_district == {("kent", 3), ("", 1), (None, 1)}
+    assert by_type == {("Drugs", 2), (None, 2), ("Robbery", 1)}
+    assert {r.crimeType for r in spark.read.parquet(paths.different_crimes).collect()} == {"Drugs", None, "Robbery"}
