@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crimelens.plans.merge import GrowingBase
 from crimelens.plans.publish import PublishedPaths, store_with_kpis
-from crimelens.schemas import OUTCOME_COLUMNS, SOURCE_FILE, STREET_COLUMNS
+from crimelens.schemas import SOURCE_FILE
 from crimelens.sources.bucketed_steps import batch_step
 
 
@@ -46,8 +46,11 @@ class IngestFolders:
 
 
 def _tagged(street: DataFrame, outcomes: DataFrame) -> DataFrame:
-    s = street.select(F.lit("street").alias("kind"), *STREET_COLUMNS, SOURCE_FILE)
-    o = outcomes.select(F.lit("outcome").alias("kind"), *OUTCOME_COLUMNS, SOURCE_FILE)
+    """Both streams as one, with only the columns that the base table is made of."""
+    s = street.select(
+        F.lit("street").alias("kind"), "crimeId", "latitude", "longitude", "crimeType", "lastOutcomeCategory", SOURCE_FILE
+    )
+    o = outcomes.select(F.lit("outcome").alias("kind"), "crimeId", "outcomeType")
     return s.unionByName(o, allowMissingColumns=True)
 
 

@@ -109,6 +109,26 @@ def test_stream_join_waits_for_late_outcomes(spark, folders):
     assert got == Counter({("a", "Charged"): 1, ("a", "Fined"): 1, ("b", "Open"): 1, ("c", "Open"): 1, ("d", "Open"): 1})
 
 
+def test_ingest_keeps_only_the_columns_of_the_base_table(spark, folders, monkeypatch):
+    from crimelens.streaming import ingest
+
+    street, outcomes = Incoming(spark, STREET_TABLE_SCHEMA), Incoming(spark, OUTCOMES_TABLE_SCHEMA)
+    street.land([_street("a", "2018-07", "kent"), _street(None, "2018-07", "kent")], "m1")
+    outcomes.land([_outcome("a", "2018-07", "Fined"), _outcome("a", "2018-07", None)], "m1")
+    columns, publish_batch = [], ingest.publish_batch
+
+    def noted(spark, folders, batch, batch_id):
+        columns.append(set(batch.columns))
+        publish_batch(spark, folders, batch, batch_id)
+
+    monkeypatch.setattr(ingest, "publish_batch", noted)
+    to = ingest.IngestFolders(folders("published"))
+    ingest.ingest_new_month_files(spark, street.stream(), outcomes.stream(), to, folders("checkpoint")).awaitTermination()
+    needed = {"crimeId", "latitude", "longitude", "crimeType", "lastOutcomeCategory", "outcomeType", "sourceFile"}
+    assert columns == [{"kind", *needed}]
+    assert [tuple(r) for r in spark.read.parquet(to.published.crimes_by_district).collect()] == [("kent", 2)]
+
+
 def test_stream_join_loses_no_late_or_undated_file(spark, folders):
     street = Incoming(spark, STREET_TABLE_SCHEMA)
     outcomes = Incoming(spark, OUTCOMES_TABLE_SCHEMA)
