@@ -293,14 +293,24 @@ def stream_set_aside(rows: DataFrame, path: str, checkpoint: str, available_now:
     newest one seen up to then, its own micro-batch included. This covers all
     rows that the join leaves out, and may take in a few more.
     """
-    newest = F.max(F.coalesce("eventTime", F.lit("0001-01-01").cast("timestamp"))).alias("newest")
+    months = [
+        F.max(F.coalesce("eventTime", F.lit("0001-01-01").cast("timestamp"))).alias("newest"),
+        F.min("eventTime").alias("oldest"),
+        F.bool_or(F.col("eventTime").isNull()).alias("undated"),
+    ]
+    stored = "newest timestamp, oldest timestamp, undated boolean, batchId long"
+    horizon = F.expr(f"INTERVAL {OUTCOME_HORIZON}")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.agg(newest), batch_id, f"{path}/newest")
-        seen = batch.sparkSession.read.parquet(f"{path}/newest").where(F.col("batchId") <= batch_id).agg(F.max("newest")).first()[0]
-        in_time = F.col("eventTime") >= F.lit(seen) - F.expr(f"INTERVAL {OUTCOME_HORIZON}")
+        upsert_batch(batch.agg(*months), batch_id, f"{path}/newest")
+        so_far = batch.sparkSession.read.schema(stored).parquet(f"{path}/newest").where(F.col("batchId") <= batch_id)
+        seen = so_far.agg(F.max("newest")).first()[0]
+        too_old = F.col("oldest") < F.lit(seen) - horizon
+        some_late = not so_far.where((F.col("batchId") == batch_id) & (F.col("undated") | too_old)).isEmpty()
+        in_time = F.col("eventTime") >= F.lit(seen) - horizon
         late = batch.where(~F.coalesce(in_time, F.lit(False))).drop("eventTime")
-        upsert_batch(late, batch_id, f"{path}/rows")
+        # Most files come in time, and their rows need no second look.
+        upsert_batch(late if some_late else late.limit(0), batch_id, f"{path}/rows")
 
     return _start(with_event_time(rows), checkpoint, "append", sink, available_now=available_now)
 

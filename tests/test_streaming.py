@@ -129,6 +129,26 @@ def test_ingest_keeps_only_the_columns_of_the_base_table(spark, folders, monkeyp
     assert [tuple(r) for r in spark.read.parquet(to.published.crimes_by_district).collect()] == [("kent", 2)]
 
 
+def test_set_aside_reads_files_that_come_in_time_once(spark, folders, monkeypatch):
+    street = Incoming(spark, STREET_TABLE_SCHEMA)
+    street.land([_street("a", "2018-11", "kent"), _street(None, "2018-12", "kent")], "m1")
+    street.land([_street("b", "2018-10", "kent"), _street("c", "2016-01", "kent"), _street("c", "2016-01", "kent")], "m2")
+    street.land([_street("d", "2018-11", "kent", file_month="misc")], "m3")
+    street.land([_street("e", "2018-11", "kent")], "m4")
+    plans, upsert = {}, jobs.upsert_batch
+
+    def noted(rows, batch_id, path):
+        if path.endswith("/rows"):
+            plans[batch_id] = rows._jdf.queryExecution().optimizedPlan().toString()
+        upsert(rows, batch_id, path)
+
+    monkeypatch.setattr(jobs, "upsert_batch", noted)
+    aside = folders("aside")
+    jobs.stream_set_aside(street.stream(), aside, folders("checkpoint")).awaitTermination()
+    assert Counter(r.crimeId for r in jobs.read_set_aside(spark, aside, street.schema).collect()) == {"c": 2, "d": 1}
+    assert [n for n in sorted(plans) if "LocalRelation <empty>" not in plans[n]] == [1, 2]
+
+
 def test_stream_join_loses_no_late_or_undated_file(spark, folders):
     street = Incoming(spark, STREET_TABLE_SCHEMA)
     outcomes = Incoming(spark, OUTCOMES_TABLE_SCHEMA)
